@@ -1,5 +1,5 @@
 -- App usage per parent for as_of 2024-08-12; a visit counts once per qualifying membership row.
-WITH q AS ({{qualifying_visits}}),
+WITH q AS ({{_qualifying_visits}}),
 ms AS (SELECT parent_id, user_seq FROM memberships WHERE subscriber_type = 'M' AND member_status IN ('1', '3')),
 pc AS (
   SELECT q.*, CASE WHEN starts_with(menu_params, 'prdMstCd=') THEN nullif(split_part(substr(menu_params, 10), '&', 1), '') END AS product_code

@@ -1,5 +1,5 @@
 -- Per-child reading profile for as_of 2024-08-12, rates truncated.
-WITH q AS ({{qualifying_events}})
+WITH q AS ({{_qualifying_events}})
 SELECT child_id,
        max(age)::INT AS age,
        max(age_range) AS age_range,

@@ -1,6 +1,6 @@
 """Reference SQL texts for the jobs, kept beside them as ``.sql`` files.
 
-Each file states in plain SQL (DuckDB dialect, default parameters) what the job
+Each file not starting with an underscore states in plain SQL (DuckDB dialect, default parameters) what the job
 of the same name returns, over views named like the input tables. A file may
 embed another as a sub-query with ``{{name}}``. The texts serve as independent
 checks of the DataFrame plans.
@@ -17,7 +17,7 @@ _INCLUDE = re.compile(r"\{\{([a-z_]+)\}\}")
 
 def sql_names() -> list[str]:
     """Names of the jobs that have a reference SQL text."""
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if not p.stem.startswith(("qualifying_",)))
+    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if not p.stem.startswith("_"))
 
 
 def reference_sql(name: str) -> str:

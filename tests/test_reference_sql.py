@@ -3,6 +3,7 @@
 import pytest
 
 from seglab.plans import feature_jobs as fj
+from seglab.plans import segment_jobs as sj
 from seglab.plans.reference_sql import reference_sql
 from tests.frames import assert_rows_equal, duck, duck_rows, spark_rows
 
@@ -26,6 +27,22 @@ JOBS = {
     "reading_profile_fixed_range": fj.reading_profile_fixed_range_job,
     "child_daily_activity": fj.child_daily_activity_job,
     "reading_event_enrichment": fj.reading_event_enrichment_job,
+    "labelled_profile_check": sj.labelled_profile_check_job,
+    "labelled_sample": sj.labelled_sample_job,
+    "parent_centroids": sj.parent_centroids_job,
+    "child_centroids": sj.child_centroids_job,
+    "cluster_label_positions": sj.cluster_label_positions_job,
+    "labelled_self_assignment": sj.labelled_self_assignment_job,
+    "parent_standardized_features": sj.parent_standardized_features_job,
+    "segment_parents_all_labelled": sj.segment_parents_all_labelled_job,
+    "parent_segments_standardized": sj.parent_segments_standardized_job,
+    "child_segments_standardized": sj.child_segments_standardized_job,
+    "scaling_effect_matrix": sj.scaling_effect_matrix_job,
+}
+
+WRITING_JOBS = {
+    "segment_parents": sj.segment_parents_job,
+    "segment_children": sj.segment_children_job,
 }
 
 
@@ -39,3 +56,10 @@ def test_job_matches_reference_sql(spark, sf001, con, name):
     cols, rows = spark_rows(JOBS[name](spark, sf001))
     ecols, erows = duck_rows(con, reference_sql(name))
     assert_rows_equal(cols, rows, ecols, erows)
+
+
+@pytest.mark.parametrize("name", sorted(WRITING_JOBS))
+def test_writing_job_matches_reference_sql(spark, sf001, con, scratch, name):
+    cols, rows = spark_rows(WRITING_JOBS[name](spark, sf001, output_root=scratch))
+    ecols, erows = duck_rows(con, reference_sql(name))
+    assert_rows_equal(cols, rows, ecols, erows)
