@@ -23,8 +23,10 @@ def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def as_date_lit(d: date | str) -> Column:
-    """A date literal (``as_of`` and similar run parameters)."""
+def as_date_lit(d: date | str | Column) -> Column:
+    """A date literal (``as_of`` and similar run parameters); columns pass through."""
+    if isinstance(d, Column):
+        return d
     return F.lit(d if isinstance(d, date) else date.fromisoformat(d))
 
 
@@ -66,7 +68,7 @@ def month_index_diff(start: Column, end: Column) -> Column:
     return (F.year(end) - F.year(start)) * 12 + (F.month(end) - F.month(start))
 
 
-def recency_months(d: Column | str, as_of: date) -> Column:
+def recency_months(d: Column | str, as_of: date | Column) -> Column:
     """Months from the latest purchase to ``as_of``, starting at 1 (bigint).
 
     Calendar month difference, less one when ``as_of``'s day of month is

@@ -72,8 +72,17 @@ def purchase_rfm(
     if until is not None:
         rows = rows.where(F.col("d") <= as_date_lit(until))
     rows = rows.dropDuplicates(["order_no"])
-    recent = F.col("d") >= as_date_lit(recent_lo)
-    agg = rows.groupBy("parent_id").agg(
+    return rfm_from_rows(rows, [], as_of, as_date_lit(recent_lo))
+
+
+def rfm_from_rows(rows: DataFrame, run_cols: list[str], as_of, recent_lo) -> DataFrame:
+    """RFM aggregation of counting purchase rows (columns ``d``, amount, series_count).
+
+    ``run_cols`` are extra grouping columns (a run date in back-fills); ``as_of``
+    and ``recent_lo`` are dates or columns of those rows.
+    """
+    recent = F.col("d") >= recent_lo
+    agg = rows.groupBy(*run_cols, "parent_id").agg(
         F.max("d").alias("last_d"),
         F.count(F.lit(1)).alias("total_purchase_count"),
         F.sum("amount").alias("total_purchase_amount"),
@@ -82,6 +91,7 @@ def purchase_rfm(
         F.max("series_count").alias("total_series_count"),
     )
     return agg.select(
+        *run_cols,
         "parent_id",
         recency_months("last_d", as_of).alias("recent_purchase_in_months"),
         "total_purchase_count",
@@ -92,6 +102,33 @@ def purchase_rfm(
     )
 
 
+def monthly_run_dates(last: date, months: int = 12) -> list[date]:
+    """``last`` and the same day of each of the ``months − 1`` months before it."""
+    return [last - relativedelta(months=i) for i in range(months)]
+
+
+def purchase_rfm_backfill(
+    purchases: DataFrame,
+    run_dates: list[date],
+    window_months: int = codes.PURCHASE_WINDOW_MONTHS,
+    recent_months: int = codes.RECENT_PURCHASE_MONTHS,
+) -> DataFrame:
+    """Purchase RFM as of each run date, counting only purchases on or before it.
+
+    One scan serves every run date: each distinct purchase is repeated once for
+    each run date whose window holds it, then all dates aggregate together.
+    """
+    lo = min(months_before(r, window_months) for r in run_dates)
+    hi = max(run_dates)
+    rows = purchases.select("order_no", "parent_id", "purchase_ymd", "amount", "series_count")
+    rows = rows.where((F.col("purchase_ymd") >= compact_text(lo)) & (F.col("purchase_ymd") <= compact_text(hi)))
+    rows = rows.withColumn("d", parse_compact_date("purchase_ymd")).where(F.col("d").isNotNull()).dropDuplicates(["order_no"])
+    dates = F.array(*[F.lit(r) for r in sorted(run_dates)])
+    holding = F.filter(dates, lambda r: (F.col("d") >= F.add_months(r, -window_months)) & (F.col("d") <= r))
+    exploded = rows.withColumn("run_date", F.explode(holding))
+    return rfm_from_rows(exploded, ["run_date"], F.col("run_date"), F.add_months(F.col("run_date"), -recent_months))
+
+
 def purchase_dates(purchases: DataFrame, as_of: date) -> DataFrame:
     """Calendar differences from every distinct valid purchase date to ``as_of``."""
     a = as_date_lit(as_of)
