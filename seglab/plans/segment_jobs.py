@@ -317,3 +317,13 @@ def child_kmeans_refit_job(spark: SparkSession, root: str, as_of: date = DEFAULT
     _, model = child_model(t)
     final, rounds, members = refine_centroids(reading_profile_of(t, as_of), sg.CHILDREN.assign_features, model, max_rounds)
     return _refit_frame(spark, sg.CHILDREN, final, rounds, members)
+
+
+def segment_label_model_job(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Train a segment-label classifier on labelled parents and score every current parent."""
+    from seglab.plans.label_model import fit_label_model, score, training_rows
+
+    t = Tables(spark, root)
+    labelled = sg.file_rows(t("labelled_profiles"), sg.PARENTS)
+    model = fit_label_model(training_rows(labelled, sg.PARENTS.map_features), sg.PARENTS.map_features)
+    return score(model, parent_features_of(t, as_of), "parent_id", sg.PARENTS.map_features)
