@@ -3,7 +3,10 @@
 import pytest
 
 from seglab.plans import feature_jobs as fj
+from seglab.plans import ingest_jobs as ij
+from seglab.plans import report_jobs as rj
 from seglab.plans import segment_jobs as sj
+from seglab.streaming import jobs as st
 from seglab.plans.reference_sql import reference_sql
 from tests.frames import assert_rows_equal, duck, duck_rows, spark_rows
 
@@ -38,11 +41,37 @@ JOBS = {
     "parent_segments_standardized": sj.parent_segments_standardized_job,
     "child_segments_standardized": sj.child_segments_standardized_job,
     "scaling_effect_matrix": sj.scaling_effect_matrix_job,
+    "parent_segment_profile": rj.parent_segment_profile_job,
+    "child_segment_profile": rj.child_segment_profile_job,
+    "household_segment_pairs": rj.household_segment_pairs_job,
+    "centroid_drift": rj.centroid_drift_job,
+    "reading_subject_mix_by_segment": rj.reading_subject_mix_by_segment_job,
+    "top_books_by_child_segment": rj.top_books_by_child_segment_job,
+    "late_arrival_summary": rj.late_arrival_summary_job,
+    "daily_active_children": rj.daily_active_children_job,
+    "purchase_upsert": ij.purchase_upsert_job,
+    "menu_log_ingest": ij.menu_log_ingest_job,
+    "reading_event_ingest": ij.reading_event_ingest_job,
+    "customer_current_merge": ij.customer_current_merge_job,
+    "point_snapshot_load": ij.point_snapshot_load_job,
+}
+
+# Streaming jobs are checked against the SQL of the batch result they maintain.
+STREAM_JOBS = {
+    "reading_profile": st.reading_profile_stream_job,
+    "app_activity": st.app_activity_stream_job,
+    "daily_active_children": st.daily_active_children_stream_job,
+    "purchase_upsert": st.purchase_dedup_stream_job,
 }
 
 WRITING_JOBS = {
     "segment_parents": sj.segment_parents_job,
     "segment_children": sj.segment_children_job,
+    "segmentation_run": sj.segmentation_run_job,
+    "parent_segment_output": sj.parent_segment_output_job,
+    "child_segment_output": sj.child_segment_output_job,
+    "centroid_output": sj.centroid_output_job,
+    "rfm_monthly_backfill": rj.rfm_monthly_backfill_job,
 }
 
 
@@ -63,3 +92,10 @@ def test_writing_job_matches_reference_sql(spark, sf001, con, scratch, name):
     cols, rows = spark_rows(WRITING_JOBS[name](spark, sf001, output_root=scratch))
     ecols, erows = duck_rows(con, reference_sql(name))
     assert_rows_equal(cols, rows, ecols, erows)
+
+
+@pytest.mark.parametrize("name", sorted(STREAM_JOBS))
+def test_stream_job_matches_batch_sql(spark, sf001, con, scratch, name):
+    cols, rows = spark_rows(STREAM_JOBS[name](spark, sf001, state_dir=scratch))
+    ecols, erows = duck_rows(con, reference_sql(name))
+    assert_rows_equal(cols, rows, ecols, erows)
