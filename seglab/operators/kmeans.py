@@ -36,7 +36,8 @@ def refine_centroids(
     member count of each centroid in the last round.
     """
     complete = reduce(lambda a, b: a & b, [F.col(f).isNotNull() for f in features])
-    points = population.where(complete).select(*features).checkpoint(eager=True)
+    # Reliable checkpoint (survives executor loss) plus an in-memory copy for the rounds.
+    points = population.where(complete).select(*features).checkpoint(eager=True).persist()
     current = list(start)
     if not current:
         return current, 0, {}
@@ -69,4 +70,5 @@ def refine_centroids(
         previous, current = current, moved
         if rounds > 1 and total_changed == 0:
             break
+    points.unpersist()
     return current, rounds, members
