@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from seglab.operators.centroids import Centroid
 from seglab.operators.nearest import nearest_index
+from seglab.session import reliable_checkpoint
 
 EXACT_SUM = "decimal(38,10)"
 
@@ -37,7 +38,7 @@ def refine_centroids(
     """
     complete = reduce(lambda a, b: a & b, [F.col(f).isNotNull() for f in features])
     # Reliable checkpoint (survives executor loss) plus an in-memory copy for the rounds.
-    points = population.where(complete).select(*features).checkpoint(eager=True).persist()
+    points = reliable_checkpoint(population.where(complete).select(*features)).persist()
     current = list(start)
     if not current:
         return current, 0, {}

@@ -14,6 +14,7 @@ from collections.abc import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from seglab.session import reliable_checkpoint
 
 BUCKET_COL = "key_bucket"
 
@@ -39,7 +40,7 @@ def merge_keyed(
     if existing is not None:
         touched = incoming.select(BUCKET_COL).distinct()
         incoming = existing.join(touched, BUCKET_COL, "left_semi").unionByName(incoming)
-    merged = resolve(incoming).checkpoint(eager=True)
+    merged = reliable_checkpoint(resolve(incoming))
     (
         merged.repartition(BUCKET_COL)
         .write.mode("overwrite")

@@ -17,7 +17,7 @@ from seglab import DEFAULT_AS_OF
 from seglab.operators.merge import merge_keyed, read_table, stored
 from seglab.plans import ingest as ig
 from seglab.plans.segment_jobs import parent_assignments, parent_model
-from seglab.session import work_dir
+from seglab.session import reliable_checkpoint, work_dir
 from seglab.sources.tables import Tables
 
 
@@ -37,7 +37,7 @@ def menu_log_ingest_job(spark: SparkSession, root: str, output_root: str | None
     """Validated, de-duplicated visits; invalid rows go to a quarantine with a reason."""
     out = output_root or fresh_dir(spark, "menu_log_ingest")
     clean, quarantine = ig.split_menu_log(Tables(spark, root)("menu_log"))
-    clean = clean.checkpoint(eager=True)
+    clean = reliable_checkpoint(clean)
     clean.write.mode("overwrite").parquet(f"{out}/visits")
     quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
     return clean.select(*ig.MENU_LOG_COLUMNS)
@@ -47,7 +47,7 @@ def reading_event_ingest_job(spark: SparkSession, root: str, output_root: str |
     """Validated, de-duplicated reading events partitioned by day, with a quarantine."""
     out = output_root or fresh_dir(spark, "reading_event_ingest")
     clean, quarantine = ig.split_reading_events(Tables(spark, root)("reading_events"))
-    clean = clean.checkpoint(eager=True)
+    clean = reliable_checkpoint(clean)
     clean.repartition("event_day").write.mode("overwrite").partitionBy("event_day").parquet(f"{out}/events")
     quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
     return clean.select(*ig.EVENT_COLUMNS)
@@ -116,7 +116,7 @@ def apply_segment_run(spark: SparkSession, target: str, run_date: date, assigned
             .alias("since"),
             F.when(present, r).otherwise(F.col("last_seen")).alias("last_seen"),
         )
-    merged = merged.checkpoint(eager=True)
+    merged = reliable_checkpoint(merged)
     (
         merged.withColumn("run_date", F.lit(run_date.isoformat()))
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(target)

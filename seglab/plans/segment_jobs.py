@@ -19,7 +19,7 @@ from seglab.operators.centroids import Centroid, collect_centroids
 from seglab.operators.kmeans import refine_centroids
 from seglab.plans import segmentation as sg
 from seglab.plans.feature_jobs import parent_features_of, reading_profile_of
-from seglab.session import work_dir
+from seglab.session import reliable_checkpoint, work_dir
 from seglab.sources.sinks import read_dated, write_dated
 from seglab.sources.tables import Tables
 
@@ -193,8 +193,8 @@ def segmentation_run_job(spark: SparkSession, root: str, as_of: date = DEFAULT_A
     out = layout(spark, output_root)
     p_cents, p_model = parent_model(t)
     c_cents, c_model = child_model(t)
-    parents = parent_assignments(t, as_of, p_model).checkpoint(eager=True)
-    children = child_assignments(t, as_of, c_model).checkpoint(eager=True)
+    parents = reliable_checkpoint(parent_assignments(t, as_of, p_model))
+    children = reliable_checkpoint(child_assignments(t, as_of, c_model))
     write_dated(parents, out.parent_segments, as_of, PARENT_DATE_COL)
     write_dated(p_cents, out.parent_centroids, as_of, PARENT_DATE_COL)
     write_dated(children, out.child_segments, as_of, CHILD_DATE_COL)

@@ -22,6 +22,7 @@ from seglab.operators.projection import principal_axes, project
 from seglab.operators.sampling import hash_sample
 from seglab.operators.scaling import Scale, fit_scales, standardize, standardize_centroids
 from seglab.sources.tables import MissingInputError, require_columns
+from seglab.session import reliable_checkpoint
 
 
 @dataclass(frozen=True)
@@ -115,7 +116,7 @@ def standardized_sample(labelled: DataFrame, population: Population, n: int = co
 
 def segment_map(labelled: DataFrame, population: Population, n: int = codes.SAMPLE_SIZE, seed: int = codes.SAMPLE_SEED) -> DataFrame:
     """Each sampled row placed on the plane of the two leading principal axes."""
-    scaled = standardized_sample(labelled, population, n, seed).checkpoint(eager=True)
+    scaled = reliable_checkpoint(standardized_sample(labelled, population, n, seed))
     axes = principal_axes(scaled, population.map_features, k=2)
     return project(scaled, population.map_features, axes).select("sample_rank", "customer_id", "cluster", "x", "y")
 

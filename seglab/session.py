@@ -54,3 +54,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """A path under the session's shared checkpoint folder."""
     return os.path.join(checkpoint_dir(spark), "seglab", *parts)
+
+
+def reliable_checkpoint(df):
+    """Materialize ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Unlike a local checkpoint, the files survive the loss of the executors that
+    wrote them.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from seglab.operators.merge import read_table
+from seglab.session import reliable_checkpoint
 
 EPOCH_COL = "epoch"
 
@@ -26,7 +27,7 @@ def append_new_keys(spark: SparkSession, batch: DataFrame, epoch_id: int, store:
     prior = read_table(spark, store)
     if prior is not None:
         fresh = fresh.join(prior.where(F.col(EPOCH_COL) < epoch_id).select(key), key, "left_anti")
-    fresh = fresh.checkpoint(eager=True)
+    fresh = reliable_checkpoint(fresh)
     (
         fresh.withColumn(EPOCH_COL, F.lit(epoch_id))
         .write.mode("overwrite")
