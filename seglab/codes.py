@@ -52,7 +52,7 @@ RECENT_PURCHASE_MONTHS = 12
 APP_WINDOW_MONTHS = 24
 READING_WINDOW_MONTHS = 5
 
-# The fixed reading period the original job also applied.
+# A fixed reading period earlier outputs were restricted to.
 FIXED_READING_RANGE = ("2023-02-12", "2024-08-12")
 
 # Labelled profile files and sampling.

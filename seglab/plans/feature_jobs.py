@@ -126,7 +126,7 @@ def reading_profile_fractional_job(spark: SparkSession, root: str, as_of: date =
 def reading_profile_fixed_range_job(
     spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF, fixed_range: tuple[str, str] = codes.FIXED_READING_RANGE
 ) -> DataFrame:
-    """Reading profile also restricted to the fixed period the original job used."""
+    """Reading profile also restricted to a fixed reading period, for comparison with earlier outputs."""
     return reading_profile_of(Tables(spark, root), as_of, fixed_range=fixed_range)
 
 

@@ -58,8 +58,8 @@ def purchase_rfm(
     A purchase counts when its date is valid and on or after ``as_of`` minus
     ``window_months``; later dates count too unless ``until`` caps them (used
     by back-dated runs). A repeated order number counts once. The
-    ``*_last_6_months`` columns cover ``recent_months`` (12 by default), as the
-    original feature definitions do.
+    ``*_last_6_months`` columns cover ``recent_months`` (12 by default); the
+    names are kept because labelled profile files carry them.
     """
     lo = months_before(as_of, window_months)
     recent_lo = months_before(as_of, recent_months)
