@@ -9,6 +9,7 @@ on those reduced rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -50,12 +51,13 @@ def qualifying_events(
     return ev.dropDuplicates(["event_id"])
 
 
-def _event_measures(events: DataFrame, contents: DataFrame) -> DataFrame:
+def _event_measures(events: DataFrame, contents: DataFrame, run_cols: Sequence[str] = ()) -> DataFrame:
     books = contents.select(
         "book_code", "content_type", "subject", numeric_or_null("book_idx").alias("book_level")
     )
     ev = events.join(books, "book_code", "left")
     cols: list[Column] = [
+        *[F.col(c) for c in run_cols],
         F.col("member_code"),
         F.col("day"),
         F.col("age"),
@@ -75,13 +77,14 @@ def _sums(rate_columns, counter) -> list[Column]:
     return [counter(c).alias(c) for c in rate_columns]
 
 
-def child_day_totals(events: DataFrame, contents: DataFrame, members: DataFrame) -> DataFrame:
+def child_day_totals(events: DataFrame, contents: DataFrame, members: DataFrame, run_cols: Sequence[str] = ()) -> DataFrame:
     """One row per (child_id, day): event count, flag counts, book-level sums, attributes.
 
     Unknown members and members without a child pool into child_id null.
+    ``run_cols`` are extra grouping columns (a run date in back-fills).
     """
-    measures = _event_measures(events, contents)
-    per_member_day = measures.groupBy("member_code", "day").agg(
+    measures = _event_measures(events, contents, run_cols)
+    per_member_day = measures.groupBy(*run_cols, "member_code", "day").agg(
         F.count(F.lit(1)).alias("events"),
         *_sums(RATE_COLUMNS, F.count_if),
         F.sum("book_level").alias("level_sum"),
@@ -90,7 +93,7 @@ def child_day_totals(events: DataFrame, contents: DataFrame, members: DataFrame)
     )
     children = members.select("member_code", "child_id")
     joined = per_member_day.join(children, "member_code", "left")
-    return joined.groupBy("child_id", "day").agg(
+    return joined.groupBy(*run_cols, "child_id", "day").agg(
         F.sum("events").alias("events"),
         *_sums(RATE_COLUMNS, F.sum),
         F.sum("level_sum").alias("level_sum"),
@@ -99,13 +102,13 @@ def child_day_totals(events: DataFrame, contents: DataFrame, members: DataFrame)
     )
 
 
-def profile_from_days(days: DataFrame, fractional: bool = False) -> DataFrame:
+def profile_from_days(days: DataFrame, fractional: bool = False, run_cols: Sequence[str] = ()) -> DataFrame:
     """Reading profile per child from its (child, day) totals.
 
     Rates are counts per distinct active day, truncated to integers unless
     ``fractional``.
     """
-    per_child = days.groupBy("child_id").agg(
+    per_child = days.groupBy(*run_cols, "child_id").agg(
         F.count(F.lit(1)).alias("active_days"),
         *_sums(RATE_COLUMNS, F.sum),
         F.sum("level_sum").alias("level_sum"),
@@ -119,6 +122,7 @@ def profile_from_days(days: DataFrame, fractional: bool = False) -> DataFrame:
         return F.expr(f"`{c}` div active_days").alias(c)
 
     return per_child.select(
+        *run_cols,
         "child_id",
         F.col("age").cast("int").alias("age"),
         "age_range",
@@ -167,3 +171,30 @@ def reading_event_enrichment(reading_events: DataFrame, members: DataFrame, cont
     books = contents.select("book_code", "content_type", "subject", numeric_or_null("book_idx").alias("book_level"))
     ev = ev.join(members.select("member_code", "child_id"), "member_code", "left").join(books, "book_code", "left")
     return ev.select("event_id", "member_code", "child_id", "event_day", "action", "content_type", "subject", "book_level")
+
+
+def reading_profile_backfill(
+    reading_events: DataFrame,
+    contents: DataFrame,
+    members: DataFrame,
+    run_dates: Sequence[date],
+    window_months: int = codes.READING_WINDOW_MONTHS,
+) -> DataFrame:
+    """Reading profiles as of each run date, from one scan of the events.
+
+    Each distinct qualifying event is repeated once for every run date whose
+    trailing window holds its day (at most ``window_months`` + 1 monthly dates),
+    then all run dates aggregate together with the run date as a key.
+    """
+    lo, hi = min(run_dates), max(run_dates)
+    events = qualifying_events(reading_events, hi, window_months=window_months + months_between_dates(lo, hi))
+    dates = F.array(*[F.lit(r) for r in sorted(run_dates)])
+    holding = F.filter(dates, lambda r: (F.col("day") >= F.add_months(r, -window_months)) & (F.col("day") <= r))
+    exploded = events.withColumn("run_date", F.explode(holding))
+    days = child_day_totals(exploded, contents, members, ["run_date"])
+    return profile_from_days(days, run_cols=["run_date"])
+
+
+def months_between_dates(lo: date, hi: date) -> int:
+    """Whole calendar months from ``lo`` to ``hi`` (rounded up)."""
+    return (hi.year - lo.year) * 12 + (hi.month - lo.month) + (1 if hi.day < lo.day else 0)

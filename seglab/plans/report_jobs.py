@@ -112,6 +112,12 @@ def rfm_monthly_backfill_job(spark: SparkSession, root: str, last: date = DEFAUL
     return stored.select(F.col("run_date").cast("date").alias("run_date"), *[c for c in rfm.columns if c != "run_date"])
 
 
+def reading_profile_backfill_job(spark: SparkSession, root: str, last: date = DEFAULT_AS_OF) -> DataFrame:
+    """Child reading profiles as of the same day of each of the last twelve months."""
+    t = Tables(spark, root)
+    return rd.reading_profile_backfill(t("reading_events"), t("contents"), t("members"), pf.monthly_run_dates(last))
+
+
 def segment_size_backfill_job(spark: SparkSession, root: str, last: date = DEFAULT_AS_OF) -> DataFrame:
     """Parent and child segment sizes for each monthly run date of the last year.
 

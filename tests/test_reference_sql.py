@@ -54,6 +54,7 @@ JOBS = {
     "reading_event_ingest": ij.reading_event_ingest_job,
     "customer_current_merge": ij.customer_current_merge_job,
     "point_snapshot_load": ij.point_snapshot_load_job,
+    "reading_profile_backfill": rj.reading_profile_backfill_job,
 }
 
 # Streaming jobs are checked against the SQL of the batch result they maintain.

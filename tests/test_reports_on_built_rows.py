@@ -62,3 +62,27 @@ def test_rfm_backfill_equals_per_date_runs(spark):
             expected[(r, row["parent_id"])] = tuple(row)[1:]
     assert got == expected
     assert (date(2024, 8, 12), "c") not in got  # a purchase after the run date never counts
+
+
+def test_reading_profile_backfill_equals_per_date_profiles(spark):
+    from seglab.plans import reading as rd
+
+    def e(i, m, b, d, a):
+        return (i, m, b, d, a, "PDF", 7, "young", "F", "P")
+
+    events = spark.createDataFrame(
+        [e(1, "M1", "B1", "2024-08-01", "RMS_EB_RA"), e(1, "M1", "B1", "2024-08-01", "RMS_EB_RA"), e(2, "M1", "B2", "2024-03-12", "RMS_EB_RE"),
+         e(3, "M1", "B1", "2024-03-11", "RMS_EB_RA"), e(4, "M9", "B9", "2024-06-30", "RMS_MO_DVS"), e(5, "M2", "B1", "2023-10-12", "RMS_EB_RA"),
+         e(6, "M1", "B1", "2024-08-13", "RMS_EB_RA"), e(7, "M1", "B1", "20240301", "RMS_EB_RA")],
+        "event_id bigint, member_code string, book_code string, event_day string, action string, media_format string, "
+        "age int, age_range string, gender string, privilege_code string",
+    )
+    contents = spark.createDataFrame([("B1", "3", "EBOOK", "언어"), ("B2", "-", "VIDEO", "사회역사")], "book_code string, book_idx string, content_type string, subject string")
+    members = spark.createDataFrame([("M1", "C1"), ("M2", None)], "member_code string, child_id string")
+    run_dates = pf.monthly_run_dates(date(2024, 8, 12))
+    got = {(r["run_date"], r["child_id"]): tuple(r)[2:] for r in rd.reading_profile_backfill(events, contents, members, run_dates).collect()}
+    expected = {}
+    for r in run_dates:
+        for row in rd.reading_profile(events, contents, members, r).collect():
+            expected[(r, row["child_id"])] = tuple(row)[1:]
+    assert got == expected and len(got) > 3
