@@ -112,19 +112,27 @@ def purchase_rfm_backfill(
     run_dates: list[date],
     window_months: int = codes.PURCHASE_WINDOW_MONTHS,
     recent_months: int = codes.RECENT_PURCHASE_MONTHS,
+    point_in_time: bool = True,
 ) -> DataFrame:
-    """Purchase RFM as of each run date, counting only purchases on or before it.
+    """Purchase RFM as of each run date.
 
+    With ``point_in_time`` only purchases on or before a run date count for it;
+    without, later purchases count too, exactly as :func:`purchase_rfm` does.
     One scan serves every run date: each distinct purchase is repeated once for
     each run date whose window holds it, then all dates aggregate together.
     """
     lo = min(months_before(r, window_months) for r in run_dates)
     hi = max(run_dates)
     rows = purchases.select("order_no", "parent_id", "purchase_ymd", "amount", "series_count")
-    rows = rows.where((F.col("purchase_ymd") >= compact_text(lo)) & (F.col("purchase_ymd") <= compact_text(hi)))
+    rows = rows.where(F.col("purchase_ymd") >= compact_text(lo))
+    if point_in_time:
+        rows = rows.where(F.col("purchase_ymd") <= compact_text(hi))
     rows = rows.withColumn("d", parse_compact_date("purchase_ymd")).where(F.col("d").isNotNull()).dropDuplicates(["order_no"])
     dates = F.array(*[F.lit(r) for r in sorted(run_dates)])
-    holding = F.filter(dates, lambda r: (F.col("d") >= F.add_months(r, -window_months)) & (F.col("d") <= r))
+    if point_in_time:
+        holding = F.filter(dates, lambda r: (F.col("d") >= F.add_months(r, -window_months)) & (F.col("d") <= r))
+    else:
+        holding = F.filter(dates, lambda r: F.col("d") >= F.add_months(r, -window_months))
     exploded = rows.withColumn("run_date", F.explode(holding))
     return rfm_from_rows(exploded, ["run_date"], F.col("run_date"), F.add_months(F.col("run_date"), -recent_months))
 
@@ -185,8 +193,8 @@ def qualifying_visits(menu_log: DataFrame, menus: DataFrame, as_of: date, window
     return log.join(named_menus(menus), "menu_code").drop("menu_code")
 
 
-def _flagged_visits(menu_log: DataFrame, menus: DataFrame, materials: DataFrame, as_of: date) -> DataFrame:
-    visits = qualifying_visits(menu_log, menus, as_of)
+def _flagged_visits(menu_log: DataFrame, menus: DataFrame, materials: DataFrame, as_of: date, window_months: int = codes.APP_WINDOW_MONTHS) -> DataFrame:
+    visits = qualifying_visits(menu_log, menus, as_of, window_months)
     named = materials.where(F.col("material_name").isNotNull()).select(F.col("material_id").alias("product_code"), F.lit(True).alias("resolved"))
     visits = visits.withColumn("product_code", leading_param_value("menu_params")).join(named, "product_code", "left")
     visits = visits.select(
@@ -362,3 +370,100 @@ def feature_coverage(rfm: DataFrame, points: DataFrame, age: DataFrame, activity
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def app_activity_backfill(
+    menu_log: DataFrame,
+    menus: DataFrame,
+    materials: DataFrame,
+    memberships: DataFrame,
+    run_dates: list[date],
+    window_months: int = codes.APP_WINDOW_MONTHS,
+) -> DataFrame:
+    """App activity as of each run date from one scan of the visits.
+
+    Each distinct visit is repeated for the run dates whose window (as_of −
+    window to as_of, both 00:00) holds it, reduced per run date and app user,
+    then spread over the qualifying memberships as :func:`app_activity` does.
+    """
+    lo, hi = min(run_dates), max(run_dates)
+    span = (hi.year - lo.year) * 12 + (hi.month - lo.month) + 1
+    visits = _flagged_visits(menu_log, menus, materials, hi, window_months + span)
+    dates = F.array(*[F.lit(r) for r in sorted(run_dates)])
+    holding = F.filter(
+        dates,
+        lambda r: (F.col("visited_at") >= F.add_months(r, -window_months).cast("timestamp_ntz")) & (F.col("visited_at") <= r.cast("timestamp_ntz")),
+    )
+    exploded = visits.withColumn("run_date", F.explode(holding))
+    per_user = exploded.groupBy("run_date", "user_seq").agg(
+        F.max("visited_at").alias("last_visit"),
+        F.count_if("is_home").alias("home"),
+        F.count_if("is_search").alias("search"),
+        F.count_if("is_material").alias("material"),
+        F.count_if("is_coaching").alias("coaching"),
+    )
+    owners = qualifying_memberships(memberships).select("parent_id", "user_seq")
+    per_parent = owners.join(per_user, "user_seq").groupBy("run_date", "parent_id").agg(
+        F.max("last_visit").alias("last_visit"),
+        F.sum("home").alias("lounge_home_visit_count"),
+        F.sum("search").alias("search_count_total"),
+        F.sum("material").alias("mtrl_search_count"),
+        F.sum("coaching").alias("ai_reading_coaching_total"),
+    )
+    return per_parent.select(
+        "run_date",
+        "parent_id",
+        elapsed_months("last_visit", F.col("run_date").cast("timestamp_ntz"), timestamps=True).alias("months_since_last_visit"),
+        "lounge_home_visit_count",
+        "search_count_total",
+        "mtrl_search_count",
+        "ai_reading_coaching_total",
+    )
+
+
+def parent_age_backfill(customer_records: DataFrame, contracts: DataFrame, run_dates: list[date]) -> DataFrame:
+    """Eligible customers' ages as of each run date.
+
+    The newest record is chosen once: latest ``updated_at``, then a valid
+    birth date, then the earliest one. An earlier birth date never gives a
+    smaller age, so this is the record of greatest age at every run date.
+    """
+    eligible = eligible_contracts(contracts).select(F.col("parent_id").alias("customer_id"))
+    recs = customer_records.join(eligible, "customer_id", "left_semi").select(
+        "customer_id", "updated_at", parse_birth_date("birth_ymd").alias("birth")
+    )
+    order = [F.col("updated_at"), F.col("birth").isNotNull(), F.datediff(F.lit(date(9999, 12, 31)), F.col("birth"))]
+    newest = latest_per_key(recs, ["customer_id"], order, ["birth"])
+    dates = F.array(*[F.lit(r) for r in sorted(run_dates)])
+    per_date = newest.withColumn("run_date", F.explode(dates))
+    return per_date.select(
+        "run_date",
+        F.col("customer_id").alias("parent_id"),
+        elapsed_years("birth", F.col("run_date")).cast("bigint").alias("age"),
+    )
+
+
+def parent_features_backfill(
+    purchases: DataFrame,
+    snapshots: DataFrame,
+    customer_records: DataFrame,
+    contracts: DataFrame,
+    menu_log: DataFrame,
+    menus: DataFrame,
+    materials: DataFrame,
+    memberships: DataFrame,
+    run_dates: list[date],
+) -> DataFrame:
+    """Complete parent feature rows as of each run date, as :func:`parent_features` per date."""
+    def complete(df: DataFrame, cols) -> DataFrame:
+        cond = F.col("parent_id").isNotNull()
+        for c in cols:
+            cond = cond & F.col(c).isNotNull()
+        return df.where(cond)
+
+    rfm = complete(purchase_rfm_backfill(purchases, run_dates, point_in_time=False), RFM_COLUMNS)
+    points = complete(latest_points(snapshots), ["remain_point"])
+    age = complete(parent_age_backfill(customer_records, contracts, run_dates), ["age"])
+    activity = complete(app_activity_backfill(menu_log, menus, materials, memberships, run_dates), codes.APP_FEATURES)
+    merged = rfm.join(points, "parent_id").join(age, ["run_date", "parent_id"]).join(activity, ["run_date", "parent_id"])
+    return merged.select("run_date", "parent_id", *RFM_COLUMNS, "remain_point", "age", *codes.APP_FEATURES)

@@ -121,24 +121,27 @@ def reading_profile_backfill_job(spark: SparkSession, root: str, last: date = DE
 def segment_size_backfill_job(spark: SparkSession, root: str, last: date = DEFAULT_AS_OF) -> DataFrame:
     """Parent and child segment sizes for each monthly run date of the last year.
 
-    The centroids are computed once; each run date's assignment plan is built
-    from the same inputs and all of them run as one union.
+    The centroids are computed once. Parent features and child profiles for all
+    twelve run dates come from one scan of each input (a row is repeated only
+    for the run dates whose window holds it), and assignment is a projection.
     """
     t = Tables(spark, root)
     _, p_model = parent_model(t)
     _, c_model = child_model(t)
+    run_dates = pf.monthly_run_dates(last)
+    parents = pf.parent_features_backfill(
+        t("purchases"), t("point_snapshots"), t("customer_records"), t("contracts"),
+        t("menu_log"), t("menus"), t("materials"), t("memberships"), run_dates,
+    )
+    children = rd.reading_profile_backfill(t("reading_events"), t("contents"), t("members"), run_dates)
     parts = []
-    for r in pf.monthly_run_dates(last):
-        for name, assigned in (("parents", parent_assignments(t, r, p_model)), ("children", child_assignments(t, r, c_model))):
-            parts.append(
-                assigned.groupBy("cluster_label").agg(F.count(F.lit(1)).alias("members")).select(
-                    F.lit(r).alias("run_date"), F.lit(name).alias("population"), "cluster_label", "members"
-                )
+    for name, assigned in (("parents", sg.assign(parents, sg.PARENTS, p_model)), ("children", sg.assign(children, sg.CHILDREN, c_model))):
+        parts.append(
+            assigned.groupBy("run_date", "cluster_label").agg(F.count(F.lit(1)).alias("members")).select(
+                "run_date", F.lit(name).alias("population"), "cluster_label", "members"
             )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        )
+    return parts[0].unionByName(parts[1])
 
 
 __all__ = [n for n in dir() if n.endswith("_job")] + ["read_dated", "write_dated"]

@@ -86,3 +86,40 @@ def test_reading_profile_backfill_equals_per_date_profiles(spark):
         for row in rd.reading_profile(events, contents, members, r).collect():
             expected[(r, row["child_id"])] = tuple(row)[1:]
     assert got == expected and len(got) > 3
+
+
+def test_parent_features_backfill_equals_per_date_features(spark, sf001):
+    from seglab.plans.feature_jobs import parent_features_of
+    from seglab.sources.tables import Tables
+
+    t = Tables(spark, sf001)
+    run_dates = [date(2024, 8, 12), date(2024, 2, 12), date(2023, 9, 12)]
+    got = pf.parent_features_backfill(
+        t("purchases"), t("point_snapshots"), t("customer_records"), t("contracts"),
+        t("menu_log"), t("menus"), t("materials"), t("memberships"), run_dates,
+    )
+    got = {(r["run_date"], r["parent_id"]): tuple(r)[2:] for r in got.collect()}
+    expected = {}
+    for r in run_dates:
+        for row in parent_features_of(t, r).collect():
+            expected[(r, row["parent_id"])] = tuple(row)[1:]
+    assert got == expected and len(got) > 100
+
+
+def test_segment_size_backfill_equals_per_date_runs(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from seglab.plans import report_jobs as rj
+    from seglab.plans import segment_jobs as sj
+    from seglab.sources.tables import Tables
+
+    t = Tables(spark, sf001)
+    _, p_model = sj.parent_model(t)
+    _, c_model = sj.child_model(t)
+    got = {(r["run_date"], r["population"], r["cluster_label"]): r["members"] for r in rj.segment_size_backfill_job(spark, sf001).collect()}
+    expected = {}
+    for r in pf.monthly_run_dates(date(2024, 8, 12)):
+        for name, df in (("parents", sj.parent_assignments(t, r, p_model)), ("children", sj.child_assignments(t, r, c_model))):
+            for row in df.groupBy("cluster_label").agg(F.count(F.lit(1)).alias("n")).collect():
+                expected[(r, name, row["cluster_label"])] = row["n"]
+    assert got == expected
