@@ -34,10 +34,19 @@ def child_segment_profile_job(spark: SparkSession, root: str, as_of: date = DEFA
 
 
 def segment_migration_job(spark: SparkSession, root: str, before: date = date(2024, 2, 12), after: date = DEFAULT_AS_OF) -> DataFrame:
-    """How parents move between segments from one run date to a later one."""
+    """How parents move between segments from one run date to a later one.
+
+    Both dates' features come from one scan of each input; each parent's two
+    labels are then gathered by an aggregate, a parent missing on one date
+    taking a null label there.
+    """
     t = Tables(spark, root)
     _, model = parent_model(t)
-    return rp.segment_migration(parent_assignments(t, before, model), parent_assignments(t, after, model))
+    both = pf.parent_features_backfill(
+        t("purchases"), t("point_snapshots"), t("customer_records"), t("contracts"),
+        t("menu_log"), t("menus"), t("materials"), t("memberships"), [before, after],
+    )
+    return rp.migration_from_runs(sg.assign(both, sg.PARENTS, model), before, after)
 
 
 def household_segment_pairs_job(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:

@@ -51,6 +51,15 @@ def segment_migration(before: DataFrame, after: DataFrame) -> DataFrame:
     return moved.groupBy("from_label", "to_label").agg(F.count_distinct("parent_id").alias("parents"))
 
 
+def migration_from_runs(assigned: DataFrame, before, after) -> DataFrame:
+    """Parents per (earlier label, later label) from one table of both runs' assignments."""
+    per_parent = assigned.groupBy("parent_id").agg(
+        F.max(F.when(F.col("run_date") == F.lit(before), F.col("cluster_label"))).alias("from_label"),
+        F.max(F.when(F.col("run_date") == F.lit(after), F.col("cluster_label"))).alias("to_label"),
+    )
+    return per_parent.groupBy("from_label", "to_label").agg(F.count(F.lit(1)).alias("parents"))
+
+
 def household_pairs(eligible: DataFrame, parents: DataFrame, children: DataFrame) -> DataFrame:
     """Counting (parent, child) pairs per (parent label, child label)."""
     pairs = eligible.select("parent_id", "child_id").distinct()

@@ -123,3 +123,15 @@ def test_segment_size_backfill_equals_per_date_runs(spark, sf001):
             for row in df.groupBy("cluster_label").agg(F.count(F.lit(1)).alias("n")).collect():
                 expected[(r, name, row["cluster_label"])] = row["n"]
     assert got == expected
+
+
+def test_migration_job_equals_two_separate_runs(spark, sf001):
+    from seglab.plans import report_jobs as rj
+    from seglab.plans import segment_jobs as sj
+    from seglab.sources.tables import Tables
+
+    t = Tables(spark, sf001)
+    _, model = sj.parent_model(t)
+    expected = rp.segment_migration(sj.parent_assignments(t, date(2024, 2, 12), model), sj.parent_assignments(t, date(2024, 8, 12), model))
+    got = rj.segment_migration_job(spark, sf001)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
