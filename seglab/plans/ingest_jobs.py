@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from seglab import DEFAULT_AS_OF
 from seglab.operators.merge import merge_keyed, read_table, stored
 from seglab.plans import ingest as ig
-from seglab.plans.segment_jobs import parent_assignments, parent_model
+from seglab.plans import parent_features as pf
+from seglab.plans import segmentation as sg
+from seglab.plans.segment_jobs import parent_model
 from seglab.session import reliable_checkpoint, work_dir
 from seglab.sources.tables import Tables
 
@@ -130,8 +132,14 @@ def parent_segment_current_job(
     target = target or fresh_dir(spark, "parent_segment_current")
     t = Tables(spark, root)
     _, model = parent_model(t)
+    # Features for every run date from one scan of each input, computed once.
+    features = pf.parent_features_backfill(
+        t("purchases"), t("point_snapshots"), t("customer_records"), t("contracts"),
+        t("menu_log"), t("menus"), t("materials"), t("memberships"), list(run_dates),
+    )
+    assigned = reliable_checkpoint(sg.assign(features, sg.PARENTS, model).select("run_date", "parent_id", "cluster", "cluster_label"))
     for run_date in sorted(run_dates):
-        apply_segment_run(spark, target, run_date, parent_assignments(t, run_date, model))
+        apply_segment_run(spark, target, run_date, assigned.where(F.col("run_date") == F.lit(run_date)))
     latest = max(run_dates).isoformat()
     versions = spark.read.parquet(target).withColumn("run_date", F.col("run_date").cast("string"))
     return versions.where(F.col("run_date") == latest).select("parent_id", "cluster_label", "since", "last_seen")
