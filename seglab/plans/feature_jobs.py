@@ -10,7 +10,6 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from seglab import DEFAULT_AS_OF, codes
 from seglab.plans import parent_features as pf

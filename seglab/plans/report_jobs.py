@@ -15,7 +15,6 @@ from seglab.plans import segmentation as sg
 from seglab.plans.feature_jobs import parent_features_of
 from seglab.plans.segment_jobs import child_assignments, child_model, parent_assignments, parent_model
 from seglab.session import work_dir
-from seglab.sources.sinks import read_dated, write_dated
 from seglab.sources.tables import Tables
 
 
@@ -151,6 +150,3 @@ def segment_size_backfill_job(spark: SparkSession, root: str, last: date = DEFAU
             )
         )
     return parts[0].unionByName(parts[1])
-
-
-__all__ = [n for n in dir() if n.endswith("_job")] + ["read_dated", "write_dated"]
