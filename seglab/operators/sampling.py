@@ -4,8 +4,10 @@ Rows are ranked by the lower-case hex MD5 of ``"<seed>:<key>"``, then by the
 key, then by the remaining columns, so the choice depends neither on row order
 nor on partitioning. Each group is first cut to ``n`` rows within salted
 sub-groups, then ranked again, so a group holding most rows is never sorted
-whole in one task; Spark also applies the per-partition limit before each
-shuffle.
+whole in one task and the final ranking of a group sees at most
+``salt_buckets × n`` rows. (For limits up to
+``spark.sql.optimizer.windowGroupLimitThreshold`` Spark also cuts each group
+before the shuffle.)
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ def hash_sample(
     key: str,
     group_cols: Sequence[str] = (),
     rank_col: str = "sample_rank",
-    salt_buckets: int = 16,
+    salt_buckets: int = 256,
 ) -> DataFrame:
     """The ``n`` lowest-ranked rows per group (all rows of smaller groups), numbered from 1."""
     groups = list(group_cols)
