@@ -163,3 +163,37 @@ def test_plans_stay_in_the_jvm_and_push_date_bounds(spark, sf001):
         return df._jdf.queryExecution().executedPlan().toString().count("Exchange")
 
     assert exchanges(assigned) == exchanges(feats)
+
+
+def _deliver(staged, source, prefix):
+    import shutil
+
+    for p in staged:
+        for f in os.listdir(p):
+            if f.endswith(".parquet"):
+                shutil.copy(os.path.join(p, f), os.path.join(source, f"{prefix}-{os.path.basename(p)}.parquet"))
+
+
+def test_app_activity_stream_survives_restart(spark, sf001, scratch):
+    staged = stage_stream_files(spark, f"{sf001}/menu_log.parquet", f"{scratch}/staged", 3)
+    source, state = f"{scratch}/source", f"{scratch}/state"
+    os.makedirs(source)
+    _deliver(staged[:1], source, "first")
+    st.app_activity_stream_job(spark, sf001, source=source, state_dir=state, max_files_per_trigger=1)
+    _deliver(staged, source, "again")  # every delivery once more, the first one repeated
+    result = st.app_activity_stream_job(spark, sf001, source=source, state_dir=state, max_files_per_trigger=1)
+    batch = fj.app_activity_job(spark, sf001)
+    assert result.exceptAll(batch).count() == 0 and batch.exceptAll(result).count() == 0
+
+
+def test_purchase_stream_keeps_one_row_per_order_across_restarts(spark, sf001, scratch):
+    df = spark.read.parquet(f"{sf001}/purchases.parquet")
+    source, state = f"{scratch}/source", f"{scratch}/state"
+    halves = df.randomSplit([0.5, 0.5], seed=3)
+    halves[0].coalesce(1).write.parquet(f"{source}/a")
+    first = st.purchase_dedup_stream_job(spark, sf001, source=f"{source}/a", state_dir=state).count()
+    halves[1].unionByName(halves[0]).coalesce(1).write.mode("append").parquet(f"{source}/a")
+    result = st.purchase_dedup_stream_job(spark, sf001, source=f"{source}/a", state_dir=state)
+    expected = df.dropDuplicates(["order_no"])
+    assert first <= expected.count()
+    assert result.count() == expected.count() and result.exceptAll(expected).count() == 0
