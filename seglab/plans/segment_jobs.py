@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
 from seglab import DEFAULT_AS_OF, codes
-from seglab.operators.centroids import Centroid, collect_centroids
+from seglab.operators.centroids import Centroid
 from seglab.operators.kmeans import refine_centroids
 from seglab.plans import segmentation as sg
 from seglab.plans.feature_jobs import parent_features_of, reading_profile_of
@@ -54,18 +54,6 @@ def layout(spark: SparkSession, output_root: str | None) -> OutputLayout:
     return OutputLayout(output_root or work_dir(spark, "outputs"))
 
 
-def centroid_schema(population: sg.Population) -> StructType:
-    fields = [StructField("cluster", IntegerType()), StructField("cluster_label", IntegerType()), StructField("rows", LongType())]
-    return StructType(fields + [StructField(f, DoubleType()) for f in population.assign_features])
-
-
-def centroid_frame(spark: SparkSession, centroids: DataFrame) -> DataFrame:
-    """The collected centroid table as a small DataFrame (k rows)."""
-    rows = centroids.orderBy("cluster").collect()
-    schema = StructType([f for f in centroids.schema.fields])
-    return spark.createDataFrame(rows, schema)
-
-
 # ------------------------------------------------------------ centroids
 
 def labelled_profile_check_job(spark: SparkSession, root: str) -> DataFrame:
@@ -131,14 +119,21 @@ def child_assignments(t: Tables, as_of: date, model: list[Centroid], scales=None
     return sg.assign(reading_profile_of(t, as_of), sg.CHILDREN, model, scales)
 
 
+def _model(t: Tables, population: sg.Population, n: int | None) -> tuple[DataFrame, list[Centroid]]:
+    """The centroid table as a small DataFrame and as the model, from one collect of k rows."""
+    centroids = sg.centroids(t("labelled_profiles"), population, n)
+    rows = centroids.orderBy("cluster").collect()
+    frame = t.spark.createDataFrame(rows, centroids.schema)
+    model = [Centroid(int(r["cluster"]), int(r["cluster_label"]), tuple(float(r[f]) for f in population.assign_features)) for r in rows]
+    return frame, model
+
+
 def parent_model(t: Tables, n: int | None = codes.SAMPLE_SIZE) -> tuple[DataFrame, list[Centroid]]:
-    cents = centroid_frame(t.spark, sg.centroids(t("labelled_profiles"), sg.PARENTS, n))
-    return cents, collect_centroids(cents, sg.PARENTS.assign_features)
+    return _model(t, sg.PARENTS, n)
 
 
 def child_model(t: Tables) -> tuple[DataFrame, list[Centroid]]:
-    cents = centroid_frame(t.spark, sg.centroids(t("labelled_profiles"), sg.CHILDREN))
-    return cents, collect_centroids(cents, sg.CHILDREN.assign_features)
+    return _model(t, sg.CHILDREN, codes.SAMPLE_SIZE)
 
 
 def _check_parent_inputs(t: Tables) -> None:
