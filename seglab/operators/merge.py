@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from seglab.session import reliable_checkpoint
 
@@ -26,16 +26,30 @@ def read_table(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def hash_bucket(key: str, buckets: int = 64) -> Column:
+    """Bucket by a hash of the key: even buckets for keys without order."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets))
+
+
+def range_bucket(key: str, width: int = 1_000_000) -> Column:
+    """Bucket an increasing integer key by ranges, so new keys touch only the newest buckets."""
+    return F.floor(F.col(key) / F.lit(width))
+
+
 def merge_keyed(
     spark: SparkSession,
     target: str,
     batch: DataFrame,
     key: str,
     resolve: Callable[[DataFrame], DataFrame],
-    buckets: int = 64,
+    bucket: Column | None = None,
 ) -> None:
-    """Merge ``batch`` into the table at ``target`` so it holds one row per ``key``."""
-    incoming = batch.withColumn(BUCKET_COL, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
+    """Merge ``batch`` into the table at ``target`` so it holds one row per ``key``.
+
+    ``bucket`` is a deterministic function of the key (a hash bucket by default).
+    """
+    bucket = hash_bucket(key) if bucket is None else bucket
+    incoming = batch.withColumn(BUCKET_COL, bucket.cast("long"))
     existing = read_table(spark, target)
     if existing is not None:
         touched = incoming.select(BUCKET_COL).distinct()

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seglab import DEFAULT_AS_OF
-from seglab.operators.merge import merge_keyed, read_table, stored
+from seglab.operators.merge import merge_keyed, range_bucket, read_table, stored
 from seglab.plans import ingest as ig
 from seglab.plans import parent_features as pf
 from seglab.plans import segmentation as sg
@@ -71,7 +71,7 @@ def purchase_upsert_job(spark: SparkSession, root: str, target: str | None = Non
     target = target or fresh_dir(spark, "purchases")
     deliveries = Tables(spark, root)("purchases").select(*ig.PURCHASE_COLUMNS)
     for batch in delivery_batches(deliveries, batches):
-        merge_keyed(spark, target, batch, "order_no", ig.one_per_order)
+        merge_keyed(spark, target, batch, "order_no", ig.one_per_order, range_bucket("order_no"))
     return stored(spark, target).select(*ig.PURCHASE_COLUMNS)
 
 
