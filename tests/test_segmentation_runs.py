@@ -36,3 +36,15 @@ def test_segments_use_positions_not_labels(spark, sf001):
     assert sorted(cents) == list(range(len(cents)))
     assert [cents[i] for i in sorted(cents)] == sorted(cents.values())
     assert cents[0] != 0  # child labels start at 1, so number and label differ
+
+
+def test_command_line_run_writes_four_datasets(spark, data_dir, scratch, capsys):
+    import os
+
+    from seglab.__main__ import main
+
+    main(["run", "--tables", os.path.join(data_dir, "sf0.001"), "--output", f"{scratch}/segments", "--as-of", "2024-08-12"])
+    printed = capsys.readouterr().out
+    for name in ("parent_segments", "parent_centroids", "child_segments", "child_centroids"):
+        assert name in printed
+        assert os.path.isdir(f"{scratch}/segments/{name}")
