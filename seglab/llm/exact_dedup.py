@@ -15,7 +15,12 @@ from pyspark.sql import functions as F
 
 from seglab.llm.tables import ascii_lower, fresh_folder, staged
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Otherwise every state partition reserves some megabytes of disk in advance.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def sha256(text: Column) -> Column:
@@ -25,7 +30,9 @@ def sha256(text: Column) -> Column:
 def _digest_state(arrivals_path: str, arrivals: DataFrame, files_per_batch: int | None) -> DataFrame:
     """Run the arrivals through the keyed state; return its last row per digest."""
     session = arrivals.sparkSession.newSession()
-    session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    for key, value in STATE_STORE.items():
+        session.conf.set(key, value)
+    session.conf.set("spark.sql.shuffle.partitions", arrivals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     reader = session.readStream.schema(arrivals.schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -24,14 +24,20 @@ SYMBOLS = "#*$%&|<>"
 #: Rule name: (measure, votes good up to, votes bad from). Between the two bounds the rule abstains.
 RULES: dict[str, tuple[str, float, float]] = {
     "symbols": ("n_symbols / n_words", 0.05, 0.3),
-    "repeats": ("n_repeat_words / n_words", 0.2, 0.45),
-    "copied_lines": ("n_dup_lines / n_lines", 0.1, 0.3),
-    "shouting": ("n_upper / n_letters", 0.15, 0.5),
+    "repeats": ("n_repeat_words / n_words", 0.2, 0.4),
+    "copied_lines": ("n_dup_lines / n_lines", 0.1, 0.35),
+    "shouting": ("n_upper / n_letters", 0.1, 0.4),
     "exclamations": ("n_exclamations / n_words", 0.05, 0.3),
-    "few_kinds": ("1 - n_kinds / n_words", 0.75, 0.9),
+    "few_kinds": ("1 - n_kinds / n_words", 0.6, 0.85),
     "word_length": ("abs(word_chars / n_words - 6)", 3.0, 6.0),
 }
 
+#: Prior beliefs about the rate of good votes and their weight, as a multiple of the corpus. The bounds above are set so
+#: that a bad vote on a good document is rare; without this belief, documents with one unusual trait would pass for a
+#: kind of good document. How often a rule misses a bad document is left almost free.
+ON_GOOD = (0.999, 50.0)
+ON_BAD = (0.6, 0.05)
+
 
 def _size_without(text: Column, characters: str) -> Column:
     return F.length(text) - F.length(F.translate(text, characters, ""))
@@ -102,10 +108,10 @@ def estimate_rules(voted: DataFrame, names: list[str], rounds: int = 12) -> dict
     """Estimate, by expectation-maximisation, the share of good documents and each rule's rates of good votes.
 
     ``<rule>_good`` and ``<rule>_bad`` are the probabilities of a good vote on good and on bad documents, given that the
-    rule votes. Starting values say that rules are mostly right and most documents good.
+    rule votes; ``ON_GOOD`` and ``ON_BAD`` are their priors and starting values.
     """
     patterns = staged(voted.groupBy(*names).agg(F.count(F.lit(1)).alias("n")).coalesce(1), "vote-patterns")
-    model = {"good": 0.8} | {f"{n}_good": 0.9 for n in names} | {f"{n}_bad": 0.4 for n in names}
+    model = {"good": 0.85} | {f"{n}_good": ON_GOOD[0] for n in names} | {f"{n}_bad": ON_BAD[0] for n in names}
     for _ in range(rounds):
         good = F.col("n") / (1 + F.exp(-_log_odds(names, model)))
         sums = [F.sum("good").alias("good"), F.sum("n").alias("n")]
@@ -118,12 +124,12 @@ def estimate_rules(voted: DataFrame, names: list[str], rounds: int = 12) -> dict
                 F.sum(F.when(cast, F.col("n") - F.col("good"))).alias(f"{n}_bad_of"),
             ]
         row = patterns.withColumn("good", good).agg(*sums).first()
-        # One imagined vote each way keeps every rate inside (0, 1).
-        rate = lambda part, whole: ((part or 0.0) + 1) / ((whole or 0.0) + 2)
-        model = {"good": rate(row["good"], row["n"])}
+        total = row["n"] or 0
+        model = {"good": ((row["good"] or 0.0) + 1) / (total + 2)}
         for n in names:
-            model[f"{n}_good"] = rate(row[f"{n}_good"], row[f"{n}_good_of"])
-            model[f"{n}_bad"] = rate(row[f"{n}_bad"], row[f"{n}_bad_of"])
+            for part, (belief, weight) in (("good", ON_GOOD), ("bad", ON_BAD)):
+                extra = weight * total + 1
+                model[f"{n}_{part}"] = ((row[f"{n}_{part}"] or 0.0) + extra * belief) / ((row[f"{n}_{part}_of"] or 0.0) + extra)
     return model
 
 
