@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seglab.llm.exact_dedup import exact_groups
+from seglab.llm.minhash_dedup import near_duplicates
 from seglab.llm.quality_rules import score_quality
 from seglab.llm.tables import table
 
@@ -18,3 +19,8 @@ def exact_dedup_job(spark: SparkSession, root: str) -> DataFrame:
 def quality_rules_job(spark: SparkSession, root: str) -> DataFrame:
     """Counts, rule failures, posterior quality and verdict of every document."""
     return score_quality(table(spark, root, "documents"))
+
+
+def near_duplicates_job(spark: SparkSession, root: str) -> DataFrame:
+    """The near-duplicate component of every document and whether the document stays."""
+    return near_duplicates(table(spark, root, "documents"))
