@@ -9,6 +9,7 @@ from seglab.llm.exact_dedup import exact_groups
 from seglab.llm.minhash_dedup import near_duplicates
 from seglab.llm.quality_rules import score_quality
 from seglab.llm.tables import table
+from seglab.llm.toxicity import score_toxicity
 
 
 def exact_dedup_job(spark: SparkSession, root: str) -> DataFrame:
@@ -24,3 +25,8 @@ def quality_rules_job(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates_job(spark: SparkSession, root: str) -> DataFrame:
     """The near-duplicate component of every document and whether the document stays."""
     return near_duplicates(table(spark, root, "documents"))
+
+
+def toxicity_job(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity score of every document."""
+    return score_toxicity(table(spark, root, "documents"), table(spark, root, "labels"))

@@ -106,10 +106,21 @@ def words(texts: Texts) -> Spans:
     return cut(texts, ~IS_SPACE[texts.data])
 
 
-def keys(texts: Texts, start: np.ndarray, end: np.ndarray, lower: bool = True) -> np.ndarray:
-    """A 64-bit key of each span's bytes, the same wherever the span lies; ``lower`` treats A-Z as a-z."""
-    up, down = _power_table(len(texts.data) + 1)
+def key_sums(texts: Texts, lower: bool = True) -> np.ndarray:
+    """Running sums from which ``span_keys`` takes the key of any span; ``lower`` treats A-Z as a-z."""
+    up, _ = _power_table(len(texts.data) + 1)
     values = BYTE_KEYS[LOWER] if lower else BYTE_KEYS
     sums = np.zeros(len(texts.data) + 1, np.uint64)
     np.cumsum(values[texts.data] * up[: len(texts.data)], out=sums[1:])
+    return sums
+
+
+def span_keys(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit key of each span's bytes, the same wherever the span lies."""
+    _, down = _power_table(len(sums))
     return mix((sums[end] - sums[start]) * down[start] + (end - start).astype(np.uint64))
+
+
+def keys(texts: Texts, start: np.ndarray, end: np.ndarray, lower: bool = True) -> np.ndarray:
+    """The keys of spans of ``texts``."""
+    return span_keys(key_sums(texts, lower), start, end)
