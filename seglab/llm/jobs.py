@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from seglab.llm.exact_dedup import exact_groups
 from seglab.llm.minhash_dedup import near_duplicates
+from seglab.llm.packing import pack
 from seglab.llm.quality_rules import score_quality
 from seglab.llm.tables import table
 from seglab.llm.toxicity import score_toxicity
@@ -30,3 +31,8 @@ def near_duplicates_job(spark: SparkSession, root: str) -> DataFrame:
 def toxicity_job(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity score of every document."""
     return score_toxicity(table(spark, root, "documents"), table(spark, root, "labels"))
+
+
+def packing_job(spark: SparkSession, root: str) -> DataFrame:
+    """All documents in sequences of at most 4,096 tokens, lexical neighbours together."""
+    return pack(table(spark, root, "documents"))
