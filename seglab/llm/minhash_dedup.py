@@ -6,8 +6,8 @@ is kept. Documents that agree on all coordinates of a band are candidates, and a
 least 80 % of their union in common.
 
 Large groups are never expanded into all pairs. Equal sets are one node. In each bucket every node is first compared
-with the bucket's smallest node only. Afterwards only nodes of one bucket that are still in different components are
-compared with each other, as other pairs can't change the result.
+with one hub only. Afterwards only nodes of one bucket that are still in different components are compared with each
+other, as other pairs can't change the result, and only if what they share with the hub leaves room for a link.
 """
 
 from __future__ import annotations
@@ -98,30 +98,82 @@ def _set_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         })
 
 
-def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each pair of sets, how many shingles they share and whether that makes a link."""
     for batch in batches:
-        linked = np.zeros(batch.num_rows, bool)
+        sizes = np.zeros((3, batch.num_rows), np.int64)
         for i, (x, y) in enumerate(zip(batch.column("shingles_a"), batch.column("shingles_b"))):
             x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (x, y))
             both = np.sort(np.concatenate((x, y)))
-            shared = int(np.count_nonzero(both[1:] == both[:-1]))
-            linked[i] = 100 * shared >= 80 * (len(x) + len(y) - shared)
-        yield batch.select(["a", "b"]).filter(pa.array(linked))
+            sizes[:, i] = len(x), len(y), np.count_nonzero(both[1:] == both[:-1])
+        linked = 100 * sizes[2] >= 80 * (sizes[0] + sizes[1] - sizes[2])
+        yield pa.record_batch({"a": batch.column("a"), "b": batch.column("b"), "shared": pa.array(sizes[2]), "linked": pa.array(linked)})
 
 
-def _confirm(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs (``a, b``) whose full shingle sets are similar enough."""
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    pairs = staged(pairs, "candidate-pairs")
-    nodes = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = staged(
-        docs.select("doc_id", "text").join(nodes, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-        .mapInArrow(_set_rows, f"node {id_type}, shingles binary"), "shingle-sets",
-    )
+def _own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each pair of sets, the shingles of the second that the first lacks."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, 256):
+            part = batch.slice(at, 256)
+            own = [
+                np.setdiff1d(np.frombuffer(y.as_buffer(), np.int64), np.frombuffer(x.as_buffer(), np.int64), assume_unique=True)
+                for x, y in zip(part.column("shingles_a"), part.column("shingles_b"))
+            ]
+            size = np.array([len(x) for x in own])
+            row = pa.array(np.repeat(np.arange(len(own)), size))
+            yield pa.record_batch({"a": part.column("a").take(row), "b": part.column("b").take(row), "shingle": np.concatenate(own)})
+
+
+def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     side = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"shingles_{name}"))
-    return pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "shingles_a", "shingles_b").mapInArrow(
-        _similar, f"a {id_type}, b {id_type}"
+    return pairs.select("a", "b").join(side("b"), "b").join(side("a"), "a").select("a", "b", "shingles_a", "shingles_b")
+
+
+def _buckets(signatures: DataFrame) -> DataFrame:
+    """``bucket, node, hub`` of every bucket with several nodes.
+
+    The hub is the node that shares most buckets with others: in a group of altered copies, usually their original.
+    """
+    each = signatures.select(F.col("doc_id").alias("node"), F.explode("bands").alias("bucket"))
+    sizes = each.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    each = staged(each.join(sizes, "bucket"), "buckets")
+    known = each.groupBy("node").agg(F.sum("n").alias("known"))
+    hubs = each.join(known, "node").groupBy("bucket").agg(F.max(F.struct("known", "node")).alias("hub"))
+    return staged(each.join(hubs, "bucket").select("bucket", "node", F.col("hub.node").alias("hub")), "buckets-with-hubs")
+
+
+def _other_pairs(members: DataFrame, to_hub: DataFrame, components: DataFrame, sets: DataFrame, signatures: DataFrame) -> DataFrame:
+    """Pairs of one bucket that may be links and would join two components.
+
+    What two sets share lies in their hub's set or is found in both of the rests. So a set shares at most what it shares
+    with the hub and those other shingles that occur in a second set of this hub as well. Copies that differ too much from
+    their original are ruled out by this without comparing them with every other copy.
+    """
+    id_type = sets.schema["node"].dataType.simpleString()
+    parts = members.join(components.select("node", F.col("component").alias("part")), "node", "left").withColumn("part", F.coalesce("part", "node"))
+    mixed = parts.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
+    parts = staged(parts.join(mixed.select("bucket"), "bucket", "left_semi"), "open-buckets")
+
+    pairs = parts.where("hub <> node").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
+    own = staged(_with_sets(pairs, sets).mapInArrow(_own, f"a {id_type}, b {id_type}, shingle bigint"), "own-shingles")
+    common = own.groupBy("a", "shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    more = own.join(common, ["a", "shingle"]).groupBy("a", "b").agg(F.count(F.lit(1)).alias("more"))
+    most = staged(
+        to_hub.join(more, ["a", "b"], "left").select(
+            F.col("a").alias("hub"), F.col("b").alias("node"), (F.col("shared") + F.coalesce("more", F.lit(0))).alias("most")
+        ), "bounds",
+    )
+    nodes = parts.where("hub <> node").join(most, ["hub", "node"]).join(
+        signatures.select(F.col("doc_id").alias("node"), "n_shingles", "sketch"), "node"
     )
+    nodes = staged(nodes, "open-nodes")
+    side = lambda name: nodes.select("bucket", *(F.col(c).alias(f"{c}_{name}") for c in ("node", "part", "most", "n_shingles", "sketch")))
+    apart = sum(F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH_LONGS))
+    most_shared = F.least("most_a", "most_b", "n_shingles_a", "n_shingles_b")
+    return side("a").join(side("b"), "bucket").where(
+        (F.col("node_a") < F.col("node_b")) & (F.col("part_a") != F.col("part_b"))
+        & (180 * most_shared >= 80 * (F.col("n_shingles_a") + F.col("n_shingles_b"))) & (apart <= SKETCH_BITS_APART)
+    ).select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -140,29 +192,22 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     same_set = ["n_shingles", "set_a", "set_b"]
     classes = staged(found.where("n_shingles > 0").groupBy(*same_set).agg(F.min("doc_id").alias("node")), "equal-sets")
     one_each = found.join(classes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    buckets = one_each.select(F.col("doc_id").alias("node"), F.explode("bands").alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.min("node").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = staged(buckets.join(shared.select("bucket", "hub"), "bucket"), "shared-buckets")
-
-    first_pairs = members.where("hub <> node").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
-    links = staged(_confirm(first_pairs, docs), "links")
-    components = connected_components(links).withColumnRenamed("component", "part")
+    members = _buckets(one_each)
 
-    parts = members.select("bucket", "node").join(components, "node", "left").withColumn("part", F.coalesce("part", "node"))
-    mixed = parts.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-    open_nodes = staged(
-        parts.join(mixed.select("bucket"), "bucket", "left_semi")
-        .join(one_each.select(F.col("doc_id").alias("node"), "n_shingles", "sketch"), "node"), "open-buckets",
+    in_buckets = members.select(F.col("node").alias("doc_id")).distinct()
+    sets = staged(
+        docs.select("doc_id", "text").join(in_buckets, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+        .mapInArrow(_set_rows, f"node {id_type}, shingles binary"), "shingle-sets",
     )
-    side = lambda name: open_nodes.select("bucket", *(F.col(c).alias(f"{c}_{name}") for c in open_nodes.columns if c != "bucket"))
-    apart = sum(F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH_LONGS))
-    more_pairs = side("a").join(side("b"), "bucket").where(
-        (F.col("node_a") < F.col("node_b")) & (F.col("part_a") != F.col("part_b"))
-        & (100 * F.least("n_shingles_a", "n_shingles_b") >= 80 * F.greatest("n_shingles_a", "n_shingles_b"))
-        & (apart <= SKETCH_BITS_APART)
-    ).select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
-    more_links = _confirm(more_pairs.join(first_pairs, ["a", "b"], "left_anti"), docs)
-    components = staged(connected_components(links.union(more_links)), "components")
+    compared = f"a {id_type}, b {id_type}, shared bigint, linked boolean"
+    pairs = members.where("hub <> node").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
+    to_hub = staged(_with_sets(pairs, sets).mapInArrow(_shared, compared), "links-to-hubs")
+    links = to_hub.where("linked").select("a", "b")
+    components = staged(connected_components(links), "components")
+
+    pairs = staged(_other_pairs(members, to_hub, components, sets, one_each), "other-pairs")
+    other_links = _with_sets(pairs, sets).mapInArrow(_shared, compared).where("linked").select("a", "b")
+    components = staged(connected_components(links.union(other_links)), "components")
 
     return (
         found.select("doc_id", *same_set).join(classes, same_set, "left")
