@@ -112,7 +112,7 @@ class CharTagger:
             self._learn_way(x if way == "ahead" else x[::-1], kept, d @ self.params[f"{way}_emit"].T, way, slopes)
         return float((whole - path).mean()), slopes
 
-    def fit(self, x: np.ndarray, tags: np.ndarray, steps: int = 350, batch: int = 96, rate: float = 0.015, seed: int = 7) -> float:
+    def fit(self, x: np.ndarray, tags: np.ndarray, steps: int = 240, batch: int = 64, rate: float = 0.015, seed: int = 7) -> float:
         """Adam over random batches; returns the mean loss of the last 20 steps."""
         rng = np.random.default_rng(seed)
         mean = {k: np.zeros_like(v) for k, v in self.params.items()}

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from seglab.llm.exact_dedup import exact_groups
 from seglab.llm.minhash_dedup import near_duplicates
 from seglab.llm.packing import pack
+from seglab.llm.personal_data import find_personal_data
 from seglab.llm.quality_rules import score_quality
 from seglab.llm.tables import table
 from seglab.llm.toxicity import score_toxicity
@@ -36,3 +37,8 @@ def toxicity_job(spark: SparkSession, root: str) -> DataFrame:
 def packing_job(spark: SparkSession, root: str) -> DataFrame:
     """All documents in sequences of at most 4,096 tokens, lexical neighbours together."""
     return pack(table(spark, root, "documents"))
+
+
+def personal_data_job(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: counts per kind and all spans."""
+    return find_personal_data(table(spark, root, "documents"))
