@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seglab.llm.exact_dedup import exact_groups
+from seglab.llm.maxent_lm import score_texts
 from seglab.llm.minhash_dedup import near_duplicates
 from seglab.llm.packing import pack
 from seglab.llm.personal_data import find_personal_data
@@ -42,3 +43,8 @@ def packing_job(spark: SparkSession, root: str) -> DataFrame:
 def personal_data_job(spark: SparkSession, root: str) -> DataFrame:
     """Personal data in every document: counts per kind and all spans."""
     return find_personal_data(table(spark, root, "documents"))
+
+
+def language_model_job(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document under the maximum-entropy model and a unigram model."""
+    return score_texts(table(spark, root, "documents"))

@@ -219,44 +219,71 @@ def masked(text: str, spans: list[Span]) -> str:
     return "".join(parts) + text[last:]
 
 
-def find_personal_data(docs: DataFrame, mask: bool = False, **bounds: int) -> DataFrame:
+class Finder:
+    """Finds personal data in the texts of a batch."""
+
+    CLUE = np.isin(ta.BYTES, [*range(48, 58), 64])
+
+    def __init__(self, params: dict[str, np.ndarray]):
+        self.tagger = CharTagger(OTHER + 1, 1 + 2 * len(KINDS), params)
+
+    def search(self, column: pa.Array) -> Iterator[tuple[int, str, list[Span], list[Span]]]:
+        """``(row, text, pattern spans, all spans)`` for texts that have a digit or an @; no other text has a span."""
+        raw = ta.read_texts(column)
+        rows = np.flatnonzero(np.diff(np.concatenate(([0], np.cumsum(self.CLUE[raw.data])))[raw.bounds])).tolist()
+        texts = [column[i].as_py() for i in rows]
+        for i, text, more in zip(rows, texts, tagger_spans(self.tagger, [symbols(t) for t in texts])):
+            strict = pattern_spans(text)
+            taken = np.zeros(len(text) + 1, bool)
+            for _, start, end in strict:
+                taken[start:end] = True
+            yield i, text, strict, strict + [s for s in more if not taken[s.start : s.end].any()]
+
+
+def find_personal_data(docs: DataFrame, **bounds: int) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, pattern matches per kind, their digest, and all spans.
 
     ``spans`` lists ``kind:start:end`` (code points, end exclusive) of pattern and tagger spans by kind and start;
     ``base_sha256`` is the digest of the pattern spans alone, written likewise. The tagger never removes or overlaps a
-    pattern span. With ``mask``, ``masked_text`` follows, null where the text is null. Null and empty texts have no spans.
-    Repeated rows get equal results; an empty table gives an empty result; other columns of ``docs`` are ignored.
+    pattern span. Null and empty texts have no spans. Repeated rows get equal results; an empty table gives an empty
+    result; other columns of ``docs`` are ignored.
     """
     params = docs.sparkSession.sparkContext.broadcast(fit_tagger(docs, **bounds).params)
-    clue = np.zeros(256, bool)
-    clue[48:58] = clue[64] = True
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tagger = CharTagger(OTHER + 1, 1 + 2 * len(KINDS), params.value)
+        finder = Finder(params.value)
         for batch in ta.slices(batches):
-            column = batch.column("text")
-            raw = ta.read_texts(column)
-            hits = np.concatenate(([0], np.cumsum(clue[raw.data])))[raw.bounds]
-            rows = np.flatnonzero(np.diff(hits))
-            texts = [column[int(i)].as_py() for i in rows]
-            counts = np.zeros((len(KINDS), len(column)), np.int64)
-            base, spans = [""] * len(column), [""] * len(column)
-            changed = {}
-            for i, text, more in zip(rows.tolist(), texts, tagger_spans(tagger, [symbols(t) for t in texts])):
-                strict = pattern_spans(text)
-                taken = np.zeros(len(text) + 1, bool)
-                for kind, start, end in strict:
-                    counts[kind, i] += 1
-                    taken[start:end] = True
-                every = strict + [s for s in more if not taken[s.start : s.end].any()]
+            counts = np.zeros((len(KINDS), batch.num_rows), np.int64)
+            base, spans = [""] * batch.num_rows, [""] * batch.num_rows
+            for i, _, strict, every in finder.search(batch.column("text")):
+                for span in strict:
+                    counts[span.kind, i] += 1
                 base[i], spans[i] = _written(strict), _written(every)
-                changed[i] = masked(text, every) if mask and every else text
-            out = {"doc_id": batch.column("doc_id")} | {f"n_{k}": pa.array(c) for k, c in zip(KINDS, counts)}
-            out |= {"base_sha256": pa.array([hashlib.sha256(b.encode()).hexdigest() for b in base]), "spans": pa.array(spans)}
-            if mask:
-                out["masked_text"] = pa.array([changed.get(i, None) if i in changed else column[i].as_py() for i in range(len(column))], pa.string())
-            yield pa.record_batch(out)
+            yield pa.record_batch({
+                "doc_id": batch.column("doc_id"), **{f"n_{k}": pa.array(c) for k, c in zip(KINDS, counts)},
+                "base_sha256": pa.array([hashlib.sha256(b.encode()).hexdigest() for b in base]), "spans": pa.array(spans),
+            })
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, " + "".join(f"n_{k} bigint, " for k in KINDS) + "base_sha256 string, spans string"
-    return docs.select("doc_id", "text").mapInArrow(search, schema + (", masked_text string" if mask else ""))
+    return docs.select("doc_id", "text").mapInArrow(search, schema)
+
+
+def mask_personal_data(docs: DataFrame, **bounds: int) -> DataFrame:
+    """``docs`` with every span in ``text`` replaced by its kind in brackets; all other columns and rows stay as they are."""
+    params = docs.sparkSession.sparkContext.broadcast(fit_tagger(docs, **bounds).params)
+
+    def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        finder = Finder(params.value)
+        for batch in ta.slices(batches):
+            at = batch.schema.get_field_index("text")
+            column = batch.column(at)
+            changed = {i: masked(text, every) for i, text, _, every in finder.search(column) if every}
+            if changed:
+                texts = column.to_pylist()
+                for i, text in changed.items():
+                    texts[i] = text
+                batch = batch.set_column(at, batch.schema.field(at), pa.array(texts, column.type))
+            yield batch
+
+    return docs.mapInArrow(mask, docs.schema)

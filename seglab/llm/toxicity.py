@@ -181,6 +181,17 @@ def fit_toxicity(
     return stems, fit_linear(row, column, len(stems), label_model(ballots))
 
 
+class Scorer:
+    def __init__(self, stems: np.ndarray, weight: np.ndarray):
+        self.finder, self.weight = Stems(stems), weight
+
+    def scores(self, column: pa.Array) -> np.ndarray:
+        texts = ta.read_texts(column)
+        text_of, stem = self.finder.hits(texts)
+        total = np.bincount(text_of, self.weight[stem], len(texts)) + self.weight[-1]
+        return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame, **bounds: int) -> DataFrame:
     """One row per row of ``docs``: ``doc_id, held_out, score, predicted``.
 
@@ -189,17 +200,26 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, **bounds: int) -> DataFra
     empty texts get the score of a text without any stem. Without labels only the built-in insults count. Repeated rows get
     equal results; an empty table gives an empty result; other columns are ignored.
     """
-    stems, weight = fit_toxicity(docs, labels, **bounds)
+    model = fit_toxicity(docs, labels, **bounds)
 
-    def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        finder = Stems(stems)
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = Scorer(*model)
         for batch in ta.slices(batches):
-            texts = ta.read_texts(batch.column("text"))
-            text_of, stem = finder.hits(texts)
-            total = np.bincount(text_of, weight[stem], len(texts)) + weight[-1]
-            yield pa.record_batch({"doc_id": batch.column("doc_id"), "score": pa.array(1 / (1 + np.exp(-np.clip(total, -30, 30))))})
+            yield pa.record_batch({"doc_id": batch.column("doc_id"), "score": pa.array(scorer.scores(batch.column("text")))})
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(scores, f"doc_id {id_type}, score double").select(
+    return docs.select("doc_id", "text").mapInArrow(score, f"doc_id {id_type}, score double").select(
         "doc_id", held_out(F.col("doc_id"), 5).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def without_toxic(docs: DataFrame, labels: DataFrame, **bounds: int) -> DataFrame:
+    """The rows of ``docs`` with a score below 0.5 (see ``score_toxicity``), all columns as they are."""
+    model = fit_toxicity(docs, labels, **bounds)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = Scorer(*model)
+        for batch in ta.slices(batches):
+            yield batch.filter(pa.array(scorer.scores(batch.column("text")) < 0.5))
+
+    return docs.mapInArrow(keep, docs.schema)
