@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seglab.llm.exact_dedup import exact_groups
+from seglab.llm.licence_scan import scan_licences
 from seglab.llm.maxent_lm import score_texts
 from seglab.llm.minhash_dedup import near_duplicates
 from seglab.llm.packing import pack
 from seglab.llm.personal_data import find_personal_data
 from seglab.llm.quality_rules import score_quality
-from seglab.llm.tables import table
+from seglab.llm.sentencepiece_codec import decode_documents, encode_documents
+from seglab.llm.tables import staged, table
+from seglab.llm.token_counts import apply_edits, count_tokens
 from seglab.llm.toxicity import score_toxicity
 
 
@@ -48,3 +51,21 @@ def personal_data_job(spark: SparkSession, root: str) -> DataFrame:
 def language_model_job(spark: SparkSession, root: str) -> DataFrame:
     """Log probability of every document under the maximum-entropy model and a unigram model."""
     return score_texts(table(spark, root, "documents"))
+
+
+def sentencepiece_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every document encoded and decoded again: its number of ids, their hash, and the digest of the restored text."""
+    restored = decode_documents(encode_documents(table(spark, root, "documents")))
+    return restored.select(
+        "doc_id", F.size("ids").cast("long").alias("n_ids"), F.xxhash64("ids").alias("ids_hash"), F.sha2("text", 256).alias("text_sha256")
+    )
+
+
+def licence_job(spark: SparkSession, root: str) -> DataFrame:
+    """Licence notices in every document."""
+    return scan_licences(table(spark, root, "documents"))
+
+
+def token_counts_job(docs: DataFrame, edits: DataFrame) -> DataFrame:
+    """Token counts of all documents before and after their edits."""
+    return apply_edits(docs, staged(count_tokens(docs), "count-trees"), edits)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import itertools
 import os
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -54,10 +55,11 @@ class Ids(NamedTuple):
     bounds: np.ndarray
 
 
-class UnitEncoder:
-    def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+class UnitMemory:
+    """Ids of distinct units; ``encode_new`` turns a list of new units (bytes) into one list of ids each."""
+
+    def __init__(self, encode_new: Callable[[list[bytes]], list[list[int]]], lower: bool):
+        self.encode_new, self.lower = encode_new, lower
         self._forget()
 
     def _forget(self) -> None:
@@ -67,10 +69,7 @@ class UnitEncoder:
 
     def _learn(self, texts: ta.Texts, key: np.ndarray, start: np.ndarray, end: np.ndarray) -> None:
         raw = texts.data.tobytes()
-        found = self.tokenizer.encode_batch_fast(
-            [raw[a:b].decode("utf-8") for a, b in zip(start.tolist(), end.tolist())], add_special_tokens=False
-        )
-        runs = [f.ids for f in found]
+        runs = self.encode_new([raw[a:b] for a, b in zip(start.tolist(), end.tolist())])
         size = np.fromiter(map(len, runs), np.int64, len(runs))
         ids = np.fromiter(itertools.chain.from_iterable(runs), np.int32, int(size.sum()))
         place = np.searchsorted(self.known, key)
@@ -79,9 +78,11 @@ class UnitEncoder:
         self.known = np.insert(self.known, place, key)
         self.ids = np.concatenate((self.ids, ids))
 
-    def unit_ids(self, texts: ta.Texts, spans: ta.Spans) -> tuple[np.ndarray, np.ndarray]:
+    def find(self, texts: ta.Texts, spans: ta.Spans) -> tuple[np.ndarray, np.ndarray]:
         """Where the ids of each unit lie in ``self.ids``, and how many there are."""
-        key, first, inverse = np.unique(ta.keys(texts, spans.start, spans.end), return_index=True, return_inverse=True)
+        key, first, inverse = np.unique(
+            ta.keys(texts, spans.start, spans.end, self.lower), return_index=True, return_inverse=True
+        )
         if len(self.known) > MOST_UNITS:
             self._forget()
         place = np.minimum(np.searchsorted(self.known, key), max(len(self.known) - 1, 0))
@@ -91,6 +92,26 @@ class UnitEncoder:
             place = np.searchsorted(self.known, key)
         return self.at[place][inverse], self.size[place][inverse]
 
+    def encode(self, texts: ta.Texts, spans: ta.Spans) -> Ids:
+        """The ids of all units of every text in a row."""
+        at, size = self.find(texts, spans)
+        ends = np.concatenate(([0], np.cumsum(size)))
+        return Ids(self.ids[np.repeat(at - ends[:-1], size) + np.arange(ends[-1])], ends[spans.first])
+
+
+class UnitEncoder:
+    def __init__(self, definition: str):
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.memory = UnitMemory(self._encode_new, lower=True)
+
+    def _encode_new(self, new: list[bytes]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast([u.decode("utf-8") for u in new], add_special_tokens=False)]
+
+    def count(self, text: str) -> int:
+        """How many ids a text has."""
+        return len(self.encode(pa.array([text])).ids)
+
     def has_special(self, column: pa.Array) -> np.ndarray:
         """Texts in which the name of a special token occurs; such a name is one token and can't be cut into units."""
         found = np.zeros(len(column), bool)
@@ -101,11 +122,7 @@ class UnitEncoder:
     def encode(self, column: pa.Array) -> Ids:
         """Ids of every text of a string column; null and empty texts have none."""
         texts = ta.read_texts(column)
-        spans = units(texts)
-        at, size = self.unit_ids(texts, spans)
-        ends = np.concatenate(([0], np.cumsum(size)))
-        ids = self.ids[np.repeat(at - ends[:-1], size) + np.arange(ends[-1])]
-        bounds = ends[spans.first]
+        ids, bounds = self.memory.encode(texts, units(texts))
         special = np.flatnonzero(self.has_special(column))
         if len(special):
             runs = [ids[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
