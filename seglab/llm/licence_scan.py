@@ -7,6 +7,7 @@ the templates' word pairs can't reach the threshold, and neither can one whose s
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -105,7 +106,12 @@ class LicenceFinder:
                 if likeness >= self.threshold:
                     span = int(spans.start[a]), int(spans.end[b - 1])
                     found[span] = Found(int(text_of[a]), name, *span, likeness)
-        return sorted(found.values(), key=lambda f: (f.start, f.end))
+        kept: list[Found] = []
+        for f in sorted(found.values(), key=lambda f: (f.text, -f.likeness, f.start, f.end)):
+            same_text = itertools.takewhile(lambda k: k.text == f.text, reversed(kept))
+            if all(f.end <= k.start or k.end <= f.start for k in same_text):  # a line and its paragraph count once
+                kept.append(f)
+        return kept
 
 
 def scan_licences(docs: DataFrame, threshold: float = 0.8) -> DataFrame:

@@ -27,6 +27,9 @@ BANDS, ROWS = 50, 6
 #: Bits (one per coordinate) in which two sketches may differ. At similarity 0.8 they differ in 30, give or take 5.2.
 SKETCH_LONGS, SKETCH_BITS_APART = 5, 72
 
+#: Size of the bitmap of what a set doesn't share with its hub.
+REST_LONGS = 16
+
 TURNS = np.arange(BANDS * ROWS, dtype=np.uint32)[:, None]
 #: A pair is missed with a probability of (1 - 0.8**6)**50, about 3 in 10 million, at similarity 0.8, and less above.
 
@@ -52,6 +55,11 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
+def _lists(rows: np.ndarray) -> pa.Array:
+    """One list for each row of a table of numbers."""
+    return pa.ListArray.from_arrays(np.arange(0, rows.size + 1, rows.shape[1], dtype=np.int32), pa.array(rows.reshape(-1)))
+
+
 def _sets(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
     texts = ta.read_texts(batch.column("text"))
     spans = ta.words(texts)
@@ -81,13 +89,10 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bits = np.zeros(SKETCH_LONGS * 64, np.uint8)
             bits[: len(coordinates)] = coordinates >> np.uint32(7) & np.uint32(1)
             found[i, BANDS:] = np.packbits(bits).view(np.uint64)
-        lists = lambda part: pa.ListArray.from_arrays(
-            np.arange(0, part.size + 1, part.shape[1], dtype=np.int32), pa.array(part.reshape(-1).view(np.int64))
-        )
         yield pa.record_batch({
             "doc_id": batch.column("doc_id"), "n_shingles": pa.array(sizes),
             "set_a": pa.array(digests[0].view(np.int64)), "set_b": pa.array(digests[1].view(np.int64)),
-            "bands": lists(np.ascontiguousarray(found[:, :BANDS])), "sketch": lists(np.ascontiguousarray(found[:, BANDS:])),
+            "bands": _lists(found[:, :BANDS].view(np.int64)), "sketch": _lists(found[:, BANDS:].view(np.int64)),
         })
 
 
@@ -99,29 +104,24 @@ def _set_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each pair of sets, how many shingles they share and whether that makes a link."""
+    """For each pair of sets: how many shingles they share, whether that makes a link, and the rest of the second set.
+
+    The rest is given as a bitmap in which every shingle sets one bit, and the number of shingles that found theirs set.
+    """
     for batch in batches:
-        sizes = np.zeros((3, batch.num_rows), np.int64)
+        n = batch.num_rows
+        sizes, doubled, bits = np.zeros((3, n), np.int64), np.zeros(n, np.int64), np.zeros((n, REST_LONGS * 64), np.uint8)
         for i, (x, y) in enumerate(zip(batch.column("shingles_a"), batch.column("shingles_b"))):
             x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (x, y))
-            both = np.sort(np.concatenate((x, y)))
-            sizes[:, i] = len(x), len(y), np.count_nonzero(both[1:] == both[:-1])
+            rest = y[~np.isin(y, x, assume_unique=True)]
+            bits[i, rest % np.uint64(REST_LONGS * 64)] = 1
+            sizes[:, i] = len(x), len(y), len(y) - len(rest)
+            doubled[i] = len(rest) - np.count_nonzero(bits[i])
         linked = 100 * sizes[2] >= 80 * (sizes[0] + sizes[1] - sizes[2])
-        yield pa.record_batch({"a": batch.column("a"), "b": batch.column("b"), "shared": pa.array(sizes[2]), "linked": pa.array(linked)})
-
-
-def _own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each pair of sets, the shingles of the second that the first lacks."""
-    for batch in batches:
-        for at in range(0, batch.num_rows, 256):
-            part = batch.slice(at, 256)
-            own = [
-                np.setdiff1d(np.frombuffer(y.as_buffer(), np.int64), np.frombuffer(x.as_buffer(), np.int64), assume_unique=True)
-                for x, y in zip(part.column("shingles_a"), part.column("shingles_b"))
-            ]
-            size = np.array([len(x) for x in own])
-            row = pa.array(np.repeat(np.arange(len(own)), size))
-            yield pa.record_batch({"a": part.column("a").take(row), "b": part.column("b").take(row), "shingle": np.concatenate(own)})
+        yield pa.record_batch({
+            "a": batch.column("a"), "b": batch.column("b"), "shared": pa.array(sizes[2]), "linked": pa.array(linked),
+            "doubled": pa.array(doubled), "rest": _lists(np.packbits(bits, axis=1).view(np.int64).reshape(n, REST_LONGS)),
+        })
 
 
 def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -142,37 +142,29 @@ def _buckets(signatures: DataFrame) -> DataFrame:
     return staged(each.join(hubs, "bucket").select("bucket", "node", F.col("hub.node").alias("hub")), "buckets-with-hubs")
 
 
-def _other_pairs(members: DataFrame, to_hub: DataFrame, components: DataFrame, sets: DataFrame, signatures: DataFrame) -> DataFrame:
+def _other_pairs(members: DataFrame, to_hub: DataFrame, components: DataFrame, signatures: DataFrame) -> DataFrame:
     """Pairs of one bucket that may be links and would join two components.
 
-    What two sets share lies in their hub's set or is found in both of the rests. So a set shares at most what it shares
-    with the hub and those other shingles that occur in a second set of this hub as well. Copies that differ too much from
-    their original are ruled out by this without comparing them with every other copy.
+    What two sets share lies in their hub's set or in both of the rests. The first part is at most what either shares with
+    the hub; the second at most the bits that both bitmaps have set, plus the shingles that found their bit set. Altered
+    copies that differ too much from their original are ruled out by this without comparing their sets.
     """
-    id_type = sets.schema["node"].dataType.simpleString()
     parts = members.join(components.select("node", F.col("component").alias("part")), "node", "left").withColumn("part", F.coalesce("part", "node"))
     mixed = parts.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-    parts = staged(parts.join(mixed.select("bucket"), "bucket", "left_semi"), "open-buckets")
-
-    pairs = parts.where("hub <> node").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
-    own = staged(_with_sets(pairs, sets).mapInArrow(_own, f"a {id_type}, b {id_type}, shingle bigint"), "own-shingles")
-    common = own.groupBy("a", "shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    more = own.join(common, ["a", "shingle"]).groupBy("a", "b").agg(F.count(F.lit(1)).alias("more"))
-    most = staged(
-        to_hub.join(more, ["a", "b"], "left").select(
-            F.col("a").alias("hub"), F.col("b").alias("node"), (F.col("shared") + F.coalesce("more", F.lit(0))).alias("most")
-        ), "bounds",
-    )
-    nodes = parts.where("hub <> node").join(most, ["hub", "node"]).join(
-        signatures.select(F.col("doc_id").alias("node"), "n_shingles", "sketch"), "node"
+    nodes = staged(
+        parts.join(mixed.select("bucket"), "bucket", "left_semi")
+        .join(to_hub.select(F.col("a").alias("hub"), F.col("b").alias("node"), "shared", "doubled", "rest"), ["hub", "node"])
+        .join(signatures.select(F.col("doc_id").alias("node"), "n_shingles", "sketch"), "node"), "open-nodes",
     )
-    nodes = staged(nodes, "open-nodes")
-    side = lambda name: nodes.select("bucket", *(F.col(c).alias(f"{c}_{name}") for c in ("node", "part", "most", "n_shingles", "sketch")))
+    columns = ("node", "part", "shared", "doubled", "rest", "n_shingles", "sketch")
+    side = lambda name: nodes.select("bucket", *(F.col(c).alias(f"{c}_{name}") for c in columns))
     apart = sum(F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH_LONGS))
-    most_shared = F.least("most_a", "most_b", "n_shingles_a", "n_shingles_b")
+    rests = sum(F.bit_count(F.col("rest_a")[i].bitwiseAND(F.col("rest_b")[i])) for i in range(REST_LONGS))
+    most = F.least("shared_a", "shared_b") + rests + F.least("doubled_a", "doubled_b")
     return side("a").join(side("b"), "bucket").where(
         (F.col("node_a") < F.col("node_b")) & (F.col("part_a") != F.col("part_b"))
-        & (180 * most_shared >= 80 * (F.col("n_shingles_a") + F.col("n_shingles_b"))) & (apart <= SKETCH_BITS_APART)
+        & (100 * F.least("n_shingles_a", "n_shingles_b") >= 80 * F.greatest("n_shingles_a", "n_shingles_b"))
+        & (180 * most >= 80 * (F.col("n_shingles_a") + F.col("n_shingles_b"))) & (apart <= SKETCH_BITS_APART)
     ).select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
 
 
@@ -199,13 +191,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         docs.select("doc_id", "text").join(in_buckets, "doc_id", "left_semi").dropDuplicates(["doc_id"])
         .mapInArrow(_set_rows, f"node {id_type}, shingles binary"), "shingle-sets",
     )
-    compared = f"a {id_type}, b {id_type}, shared bigint, linked boolean"
+    compared = f"a {id_type}, b {id_type}, shared bigint, linked boolean, doubled bigint, rest array<bigint>"
     pairs = members.where("hub <> node").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
     to_hub = staged(_with_sets(pairs, sets).mapInArrow(_shared, compared), "links-to-hubs")
     links = to_hub.where("linked").select("a", "b")
     components = staged(connected_components(links), "components")
 
-    pairs = staged(_other_pairs(members, to_hub, components, sets, one_each), "other-pairs")
+    pairs = staged(_other_pairs(members, to_hub, components, one_each), "other-pairs")
     other_links = _with_sets(pairs, sets).mapInArrow(_shared, compared).where("linked").select("a", "b")
     components = staged(connected_components(links.union(other_links)), "components")
 
