@@ -23,6 +23,8 @@ INSULTS = (
     "clown", "disgusting", "dumb", "fool", "garbage", "idiot", "imbecile", "loser", "moron", "pathetic", "scum", "stupid",
     "trash", "vermin", "worthless",
 )
+#: Weight of such a word in the classifier as long as the labels say nothing about it.
+INSULT_WEIGHT = 6.0
 #: Stem lengths in bytes; 0 stands for the whole word.
 STEMS = (0, 4, 5, 6, 7, 8)
 #: Each kind of stem is dealt to so many lexicon voters.
@@ -84,15 +86,24 @@ def _insult_stems() -> np.ndarray:
     return found[0]
 
 
-def label_model(votes: np.ndarray, rounds: int = 25) -> np.ndarray:
+def _shared_weight(rest: np.ndarray) -> np.ndarray:
+    """The weight of each voter, the less the more its column moves with those of others."""
+    rest = rest / (np.sqrt((rest**2).sum(axis=0)) + 1e-9)
+    return 1 / np.maximum(1.0, np.clip(rest.T @ rest, 0, 1).sum(axis=0))
+
+
+def label_model(votes: np.ndarray, n_trusted: int = 0, rounds: int = 25) -> np.ndarray:
     """Posterior probability of label 1 for each row of ``votes`` (1, 0, or -1 for no vote).
 
     Expectation-maximisation estimates the rates at which each voter votes 1 on either class. Voters whose remaining
-    errors move together share their weight, so that ten copies of one voter count about as much as one.
+    errors move together share their weight, so that ten copies of one voter count about as much as one. The first
+    ``n_trusted`` voters keep their full weight and are held to be right in most cases; this anchors the classes. All
+    others are at first thought to miss most cases of label 1.
     """
     cast, ones = votes >= 0, votes == 1
-    on_toxic, on_clean = np.full(votes.shape[1], 0.6), np.full(votes.shape[1], 0.05)
-    share, weight = 0.1, np.full(votes.shape[1], 0.5)
+    on_toxic, on_clean = np.full(votes.shape[1], 0.3), np.full(votes.shape[1], 0.02)
+    on_toxic[:n_trusted] = 0.9
+    share, weight = 0.1, _shared_weight(np.where(cast, ones - ones.sum(axis=0) / np.maximum(cast.sum(axis=0), 1), 0.0))
     posterior = np.full(len(votes), share)
     for _ in range(rounds):
         odds = np.where(ones, np.log(on_toxic / on_clean), np.where(cast, np.log((1 - on_toxic) / (1 - on_clean)), 0.0))
@@ -102,19 +113,24 @@ def label_model(votes: np.ndarray, rounds: int = 25) -> np.ndarray:
         on_clean = ((1 - posterior) @ ones + 0.1) / ((1 - posterior) @ cast + 2)
         on_clean = np.minimum(on_clean, on_toxic)  # a vote for toxic is never evidence against it
         expected = posterior[:, None] * on_toxic + (1 - posterior)[:, None] * on_clean
-        rest = np.where(cast, ones - expected, 0.0)
-        rest /= np.sqrt((rest**2).sum(axis=0)) + 1e-9
-        weight = 1 / np.maximum(1.0, np.clip(rest.T @ rest, 0, 1).sum(axis=0))
+        weight = _shared_weight(np.where(cast, ones - expected, 0.0))
+        on_toxic[:n_trusted] = np.maximum(on_toxic[:n_trusted], 0.8)
+        on_clean[:n_trusted] = np.minimum(on_clean[:n_trusted], 0.05)
+        weight[:n_trusted] = 1.0
     return posterior
 
 
-def fit_linear(row: np.ndarray, column: np.ndarray, n_columns: int, target: np.ndarray, steps: int = 400) -> np.ndarray:
-    """Logistic regression of ``target`` (0 to 1) on 0/1 features given as pairs of row and column; the bias comes last."""
-    weight, speed = np.zeros(n_columns + 1), np.full(n_columns + 1, 1e-6)
+def fit_linear(row: np.ndarray, column: np.ndarray, prior: np.ndarray, target: np.ndarray, steps: int = 400) -> np.ndarray:
+    """Logistic regression of ``target`` (0 to 1) on 0/1 features given as pairs of row and column.
+
+    Weights are drawn towards ``prior`` where the rows say little; the bias comes last and is free.
+    """
+    n_columns = len(prior) - 1
+    weight, speed = prior.copy(), np.full(len(prior), 1e-6)
     for _ in range(steps):
         total = np.bincount(row, weight[column], len(target)) + weight[-1]
         error = (1 / (1 + np.exp(-np.clip(total, -30, 30)))) - target
-        slope = np.append(np.bincount(column, error[row], n_columns), error.sum()) + 0.5 * np.append(weight[:-1], 0.0)
+        slope = np.append(np.bincount(column, error[row], n_columns), error.sum()) + 0.5 * np.append((weight - prior)[:-1], 0.0)
         speed += slope**2
         weight -= 0.5 * slope / np.sqrt(speed)
     return weight
@@ -152,7 +168,9 @@ def fit_toxicity(
         counts.where("toxic >= 5 AND stem <> 0").withColumn("lift", lift).where("lift > 2.5")
         .orderBy(F.desc(F.col("lift") * F.col("toxic")), "stem").limit(most_stems)
     )
-    stems = np.unique(np.concatenate([_insult_stems(), np.array([r["stem"] for r in best.collect()], np.int64).view(np.uint64)]))
+    insults = _insult_stems()
+    stems = np.unique(np.concatenate([insults, np.array([r["stem"] for r in best.collect()], np.int64).view(np.uint64)]))
+    prior = np.append(np.where(np.isin(stems, insults), INSULT_WEIGHT, 0.0), -3.0)
 
     def votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         finder = Stems(stems)
@@ -170,7 +188,7 @@ def fit_toxicity(
 
     rows = sample.mapInArrow(votes, "toxic bigint, stems array<bigint>, patterns array<bigint>").collect()
     if not rows:
-        return stems, np.append(np.full(len(stems), 4.0), -3.0)
+        return stems, prior
     row = np.repeat(np.arange(len(rows)), [len(r["stems"]) for r in rows])
     column = np.array([s for r in rows for s in r["stems"]], np.int64)
     n_lexicons = LEXICONS * len(STEMS)
@@ -178,7 +196,7 @@ def fit_toxicity(
     lexicons[row, (stems[column] % np.uint64(n_lexicons)).astype(np.int64)] = 1
     annotated = np.array([[int(r["toxic"] > 0)] for r in rows])
     ballots = np.hstack([annotated, lexicons, np.array([r["patterns"] for r in rows])])
-    return stems, fit_linear(row, column, len(stems), label_model(ballots))
+    return stems, fit_linear(row, column, prior, label_model(ballots, n_trusted=1))
 
 
 class Scorer:
