@@ -1,6 +1,6 @@
 """Idempotent keyed merges into a bucketed Parquet table.
 
-The target is partitioned by a hash bucket of the key. A merge reads only the
+The target is partitioned by a bucket of the key. A merge reads only the
 buckets the batch touches, resolves each key to one row with an
 order-independent rule, checkpoints the result (cutting its lineage from the
 files about to be replaced) and overwrites just those buckets. Replaying a
@@ -20,10 +20,13 @@ BUCKET_COL = "key_bucket"
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if there is no such folder or it has no data file yet; any other fault is raised."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as exc:
+        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def hash_bucket(key: str, buckets: int = 64) -> Column:
@@ -52,11 +55,13 @@ def merge_keyed(
     incoming = batch.withColumn(BUCKET_COL, bucket.cast("long"))
     existing = read_table(spark, target)
     if existing is not None:
-        touched = incoming.select(BUCKET_COL).distinct()
-        incoming = existing.join(touched, BUCKET_COL, "left_semi").unionByName(incoming)
+        # The numbers of the touched buckets, so that the scan skips all other folders.
+        touched = [r[0] for r in incoming.select(BUCKET_COL).distinct().collect()]
+        known = F.col(BUCKET_COL).isin(touched) | (F.col(BUCKET_COL).isNull() if None in touched else F.lit(False))
+        incoming = existing.where(known).withColumn(BUCKET_COL, F.col(BUCKET_COL).cast("long")).unionByName(incoming)
     merged = reliable_checkpoint(resolve(incoming))
     (
-        merged.repartition(BUCKET_COL)
+        merged.hint("rebalance", BUCKET_COL)  # several tasks for a large bucket, few files for small ones
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET_COL)

@@ -60,15 +60,13 @@ def assign_nearest(
 def nearest_index(features: Sequence[str], centroids: Sequence[Centroid]) -> Column:
     """Position of the nearest centroid in ``centroids`` (ties to the lowest).
 
-    The model enters as one array literal, which Spark passes to the generated
-    code by reference: iterative callers that change the centroids every round
-    reuse the compiled code instead of compiling a new class per round. Rows
-    must have every feature present.
+    Plain arithmetic on literals: compiling it anew for each round of an
+    iterative caller costs less than interpreting array functions on every
+    row. Rows must have every feature present.
     """
-    model = F.lit([list(c.coords) for c in centroids])
-    point = F.array(*[missing_as_null(F.col(f)) for f in features])
-    d2 = F.transform(
-        model,
-        lambda c: F.aggregate(F.zip_with(point, c, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, x: acc + x),
-    )
-    return F.array_min(F.transform(d2, lambda d, i: F.struct(d.alias("d2"), i.alias("i")))).getField("i")
+    xs = _point(features, None)
+    found = []
+    for i, c in enumerate(centroids):
+        d2 = reduce(lambda a, b: a + b, [(x - F.lit(v)) * (x - F.lit(v)) for x, v in zip(xs, c.coords)])
+        found.append(F.struct(d2.alias("d2"), F.lit(i).alias("i")))
+    return (F.least(*found) if len(found) > 1 else found[0]).getField("i")

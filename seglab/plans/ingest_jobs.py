@@ -39,31 +39,31 @@ def menu_log_ingest_job(spark: SparkSession, root: str, output_root: str | None
     """Validated, de-duplicated visits; invalid rows go to a quarantine with a reason."""
     out = output_root or fresh_dir(spark, "menu_log_ingest")
     clean, quarantine = ig.split_menu_log(Tables(spark, root)("menu_log"))
-    clean = reliable_checkpoint(clean)
     clean.write.mode("overwrite").parquet(f"{out}/visits")
     quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
-    return clean.select(*ig.MENU_LOG_COLUMNS)
+    return spark.read.schema(clean.schema).parquet(f"{out}/visits").select(*ig.MENU_LOG_COLUMNS)
 
 
 def reading_event_ingest_job(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
     """Validated, de-duplicated reading events partitioned by day, with a quarantine."""
     out = output_root or fresh_dir(spark, "reading_event_ingest")
     clean, quarantine = ig.split_reading_events(Tables(spark, root)("reading_events"))
-    clean = reliable_checkpoint(clean)
-    clean.repartition("event_day").write.mode("overwrite").partitionBy("event_day").parquet(f"{out}/events")
+    # Rebalancing gives a large day several tasks and joins small days.
+    clean.hint("rebalance", "event_day").write.mode("overwrite").partitionBy("event_day").parquet(f"{out}/events")
     quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
-    return clean.select(*ig.EVENT_COLUMNS)
+    return spark.read.schema(clean.schema).parquet(f"{out}/events").select(*ig.EVENT_COLUMNS)
 
 
 def point_snapshot_load_job(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
     """Store snapshots partitioned by month and report each month's dirt."""
     out = output_root or fresh_dir(spark, "point_snapshots")
     snapshots = Tables(spark, root)("point_snapshots").select("parent_id", "snapshot_month", "points")
-    snapshots.write.mode("overwrite").partitionBy("snapshot_month").parquet(f"{out}/snapshots")
-    loaded = spark.read.option("basePath", f"{out}/snapshots").parquet(f"{out}/snapshots").withColumn(
-        "snapshot_month", F.col("snapshot_month").cast("string")
+    # The files keep the month as delivered; the folders carry a copy, as folder names can't tell empty text from null.
+    (
+        snapshots.withColumn("month", F.col("snapshot_month")).hint("rebalance", "month")
+        .write.mode("overwrite").partitionBy("month").parquet(f"{out}/snapshots")
     )
-    return ig.snapshot_month_stats(loaded)
+    return ig.snapshot_month_stats(spark.read.schema(snapshots.schema).parquet(f"{out}/snapshots"))
 
 
 def purchase_upsert_job(spark: SparkSession, root: str, target: str | None = None, batches: int = 1) -> DataFrame:
@@ -140,6 +140,6 @@ def parent_segment_current_job(
     assigned = reliable_checkpoint(sg.assign(features, sg.PARENTS, model).select("run_date", "parent_id", "cluster", "cluster_label"))
     for run_date in sorted(run_dates):
         apply_segment_run(spark, target, run_date, assigned.where(F.col("run_date") == F.lit(run_date)))
-    latest = max(run_dates).isoformat()
     versions = spark.read.parquet(target).withColumn("run_date", F.col("run_date").cast("string"))
+    latest = versions.agg(F.max("run_date")).first()[0]
     return versions.where(F.col("run_date") == latest).select("parent_id", "cluster_label", "since", "last_seen")

@@ -13,8 +13,9 @@ from seglab.plans import reading as rd
 from seglab.plans import reports as rp
 from seglab.plans import segmentation as sg
 from seglab.plans.feature_jobs import parent_features_of
-from seglab.plans.segment_jobs import child_assignments, child_model, parent_assignments, parent_model
-from seglab.session import work_dir
+from seglab.plans.segment_jobs import child_assignments, child_model, layout, parent_assignments, parent_model
+from seglab.session import reliable_checkpoint
+from seglab.sources.sinks import read_dated, write_dated
 from seglab.sources.tables import Tables
 
 
@@ -111,13 +112,13 @@ def rfm_monthly_backfill_job(spark: SparkSession, root: str, last: date = DEFAUL
     """
     run_dates = pf.monthly_run_dates(last)
     rfm = pf.purchase_rfm_backfill(Tables(spark, root)("purchases"), run_dates)
-    path = f"{output_root or work_dir(spark, 'outputs')}/rfm_monthly"
-    (
-        rfm.withColumn("run_date", F.col("run_date").cast("string"))
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(path)
-    )
-    stored = spark.read.parquet(path).where(F.col("run_date").isin(*[r.isoformat() for r in run_dates]))
-    return stored.select(F.col("run_date").cast("date").alias("run_date"), *[c for c in rfm.columns if c != "run_date"])
+    path = f"{layout(spark, output_root).root}/rfm_monthly"
+    rfm = reliable_checkpoint(rfm)
+    rows = rfm.drop("run_date")
+    for run_date in run_dates:
+        write_dated(rfm.where(F.col("run_date") == F.lit(run_date)).select(rows.columns), path, run_date, fmt="parquet")
+    stored = read_dated(spark, path, rows.schema, fmt="parquet").where(F.col("run_date").isin(*[r.isoformat() for r in run_dates]))
+    return stored.select(F.col("run_date").cast("date").alias("run_date"), *rows.columns)
 
 
 def reading_profile_backfill_job(spark: SparkSession, root: str, last: date = DEFAULT_AS_OF) -> DataFrame:

@@ -1,12 +1,13 @@
 """Segmentation jobs: centroids, maps, assignments, dated outputs and the full run.
 
 Assignments are written as CSV datasets with a header under an output folder
-(by default a folder under the session's shared checkpoint location), one
+(by default a new folder under the session's shared checkpoint location), one
 partition per run date, so a rerun replaces only its date.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from datetime import date
 
@@ -20,7 +21,7 @@ from seglab.operators.kmeans import refine_centroids
 from seglab.plans import segmentation as sg
 from seglab.plans.feature_jobs import parent_features_of, reading_profile_of
 from seglab.session import reliable_checkpoint, work_dir
-from seglab.sources.sinks import read_dated, write_dated
+from seglab.sources.sinks import DatedOutput, publish_dated, read_dated, write_dated
 from seglab.sources.tables import Tables
 
 PARENT_DATE_COL = "run_date"
@@ -51,7 +52,7 @@ class OutputLayout:
 
 
 def layout(spark: SparkSession, output_root: str | None) -> OutputLayout:
-    return OutputLayout(output_root or work_dir(spark, "outputs"))
+    return OutputLayout(output_root or work_dir(spark, "outputs", uuid.uuid4().hex))
 
 
 # ------------------------------------------------------------ centroids
@@ -125,6 +126,7 @@ def _model(t: Tables, population: sg.Population, n: int | None) -> tuple[DataFra
     rows = centroids.orderBy("cluster").collect()
     frame = t.spark.createDataFrame(rows, centroids.schema)
     model = [Centroid(int(r["cluster"]), int(r["cluster_label"]), tuple(float(r[f]) for f in population.assign_features)) for r in rows]
+    sg.require_population(model, population)
     return frame, model
 
 
@@ -157,8 +159,9 @@ def segment_parents_job(spark: SparkSession, root: str, as_of: date = DEFAULT_AS
     out = layout(spark, output_root)
     cents, model = parent_model(t)
     assigned = parent_assignments(t, as_of, model)
-    write_dated(assigned, out.parent_segments, as_of, PARENT_DATE_COL)
-    write_dated(cents, out.parent_centroids, as_of, PARENT_DATE_COL)
+    publish_dated(
+        [DatedOutput(assigned, out.parent_segments, PARENT_DATE_COL), DatedOutput(cents, out.parent_centroids, PARENT_DATE_COL)], as_of
+    )
     return read_dated(spark, out.parent_segments, assigned.schema, PARENT_DATE_COL, as_of).drop(PARENT_DATE_COL)
 
 
@@ -169,8 +172,9 @@ def segment_children_job(spark: SparkSession, root: str, as_of: date = DEFAULT_A
     out = layout(spark, output_root)
     cents, model = child_model(t)
     assigned = child_assignments(t, as_of, model)
-    write_dated(assigned, out.child_segments, as_of, CHILD_DATE_COL)
-    write_dated(cents, out.child_centroids, as_of, CHILD_DATE_COL)
+    publish_dated(
+        [DatedOutput(assigned, out.child_segments, CHILD_DATE_COL), DatedOutput(cents, out.child_centroids, CHILD_DATE_COL)], as_of
+    )
     return read_dated(spark, out.child_segments, assigned.schema, CHILD_DATE_COL, as_of).drop(CHILD_DATE_COL)
 
 
@@ -178,8 +182,8 @@ def segmentation_run_job(spark: SparkSession, root: str, as_of: date = DEFAULT_A
     """Build parent and child features and segments for ``as_of`` and write all four datasets.
 
     Every input is checked before anything is written; both assignment tables
-    are computed once and checkpointed, so a failure while computing leaves
-    no dated output behind and the writes only copy finished results.
+    are computed once and checkpointed, and the four datasets are published
+    together, so a failed run leaves all earlier outputs as they were.
     Returns the number of rows each dataset holds for ``as_of``.
     """
     t = Tables(spark, root)
@@ -190,10 +194,13 @@ def segmentation_run_job(spark: SparkSession, root: str, as_of: date = DEFAULT_A
     c_cents, c_model = child_model(t)
     parents = reliable_checkpoint(parent_assignments(t, as_of, p_model))
     children = reliable_checkpoint(child_assignments(t, as_of, c_model))
-    write_dated(parents, out.parent_segments, as_of, PARENT_DATE_COL)
-    write_dated(p_cents, out.parent_centroids, as_of, PARENT_DATE_COL)
-    write_dated(children, out.child_segments, as_of, CHILD_DATE_COL)
-    write_dated(c_cents, out.child_centroids, as_of, CHILD_DATE_COL)
+    publish_dated(
+        [
+            DatedOutput(parents, out.parent_segments, PARENT_DATE_COL), DatedOutput(p_cents, out.parent_centroids, PARENT_DATE_COL),
+            DatedOutput(children, out.child_segments, CHILD_DATE_COL), DatedOutput(c_cents, out.child_centroids, CHILD_DATE_COL),
+        ],
+        as_of,
+    )
     stored = [
         ("parent_segments", read_dated(spark, out.parent_segments, parents.schema, PARENT_DATE_COL, as_of)),
         ("parent_centroids", read_dated(spark, out.parent_centroids, p_cents.schema, PARENT_DATE_COL, as_of)),

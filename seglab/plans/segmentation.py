@@ -98,13 +98,14 @@ def self_assignment(labelled: DataFrame, population: Population, n: int = codes.
     complete = F.col("cluster").isNotNull()
     for f in population.assign_features:
         complete = complete & missing_as_null(F.col(f)).isNotNull()
-    rows = sample.where(complete).withColumnRenamed("cluster", "own_label")
+    # A label without a complete row stays in the report, with no rows and no share.
+    rows = sample.where(F.col("cluster").isNotNull()).withColumn("complete", complete).withColumnRenamed("cluster", "own_label")
     assigned = assign_nearest(rows, population.assign_features, model).select(
-        "source_file", "own_label", F.col("cluster_label").alias("assigned_label")
+        "source_file", "own_label", "complete", F.col("cluster_label").alias("assigned_label")
     )
     return assigned.groupBy("source_file", F.col("own_label").alias("cluster_label")).agg(
-        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("assigned_label") == F.col("own_label")).alias("agree")
-    ).withColumn("share", F.col("agree") / F.col("rows"))
+        F.count_if("complete").alias("rows"), F.count_if(F.col("complete") & (F.col("assigned_label") == F.col("own_label"))).alias("agree")
+    ).withColumn("share", F.when(F.col("rows") > 0, F.col("agree") / F.col("rows")))
 
 
 def standardized_sample(labelled: DataFrame, population: Population, n: int = codes.SAMPLE_SIZE, seed: int = codes.SAMPLE_SEED) -> DataFrame:

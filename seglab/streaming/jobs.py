@@ -1,9 +1,10 @@
 """Streaming jobs: features kept current from arriving visits, events and purchases.
 
-Each job reads its table as a Parquet file stream, stores every key once in an
-idempotent store and refreshes its result after every micro-batch. The final
-result equals the batch job over the same rows; a restart with the same state
-folder resumes from the streaming checkpoint.
+Each job reads its table as a Parquet file stream and stores every key once in
+an idempotent store, whatever the run date. Windows and look-ups apply only when
+the result is made from the store, so a later run date or a newly named menu
+finds all rows. The result equals the batch job over the same rows; a restart
+with the same state folder resumes from the streaming checkpoint.
 """
 
 from __future__ import annotations
@@ -18,10 +19,12 @@ from seglab import DEFAULT_AS_OF
 from seglab.plans import parent_features as pf
 from seglab.plans import reading as rd
 from seglab.plans import reports as rp
+from seglab.operators.merge import read_table
 from seglab.plans.ingest import PURCHASE_COLUMNS
 from seglab.session import work_dir
+from seglab.sources.sinks import write_dated
 from seglab.sources.tables import Tables
-from seglab.streaming.store import append_new_keys, file_stream, latest_version, run_available, stored_rows, write_version
+from seglab.streaming.store import MONTH_COL, append_new_keys, file_stream, in_months, run_available, stored_rows
 
 
 def _state_dir(spark: SparkSession, name: str, state_dir: str | None) -> str:
@@ -41,17 +44,15 @@ def reading_profile_stream_job(
     contents, members = t("contents"), t("members")
     source = source or t.path("reading_events")
     state = _state_dir(spark, "reading_profile", state_dir)
-    store, profile = f"{state}/events", f"{state}/profile"
+    store = f"{state}/events"
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        candidates = rd.qualifying_events(batch, as_of).drop("day")
-        append_new_keys(spark, candidates, epoch_id, store, "event_id")
-        events = stored_rows(spark, store)
-        if events is not None:
-            write_version(rd.reading_profile(events, contents, members, as_of), profile, epoch_id)
+        append_new_keys(spark, rd.qualifying_events(batch, None).drop("day"), epoch_id, store, "event_id", "event_day")
 
     run_available(file_stream(spark, source, max_files_per_trigger), handle, f"{state}/checkpoint")
-    return latest_version(spark, profile)
+    events = stored_rows(spark, store, t("reading_events"))
+    write_dated(rd.reading_profile(events, contents, members, as_of), f"{state}/profile", as_of, fmt="parquet")
+    return spark.read.parquet(f"{state}/profile/run_date={as_of.isoformat()}")
 
 
 def app_activity_stream_job(
@@ -67,18 +68,15 @@ def app_activity_stream_job(
     menus, materials, memberships = t("menus"), t("materials"), t("memberships")
     source = source or t.path("menu_log")
     state = _state_dir(spark, "app_activity", state_dir)
-    store, activity = f"{state}/visits", f"{state}/activity"
+    store = f"{state}/visits"
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        keep = pf.qualifying_visits(batch, menus, as_of).select("log_id").distinct()
-        candidates = batch.join(keep, "log_id", "left_semi")
-        append_new_keys(spark, candidates, epoch_id, store, "log_id")
-        visits = stored_rows(spark, store)
-        if visits is not None:
-            write_version(pf.app_activity(visits, menus, materials, memberships, as_of), activity, epoch_id)
+        append_new_keys(spark, batch, epoch_id, store, "log_id", "visited_at")
 
     run_available(file_stream(spark, source, max_files_per_trigger), handle, f"{state}/checkpoint")
-    return latest_version(spark, activity)
+    visits = stored_rows(spark, store, t("menu_log"))
+    write_dated(pf.app_activity(visits, menus, materials, memberships, as_of), f"{state}/activity", as_of, fmt="parquet")
+    return spark.read.parquet(f"{state}/activity/run_date={as_of.isoformat()}")
 
 
 def daily_active_children_stream_job(
@@ -87,14 +85,12 @@ def daily_active_children_stream_job(
     source: str | None = None,
     state_dir: str | None = None,
     max_files_per_trigger: int | None = None,
-    lateness_days: int = 20,
 ) -> DataFrame:
     """Qualifying events and distinct known children per day from the event stream.
 
     Only the months a batch touches are recomputed, from the stored events of
-    those months, and replaced as partitions of the result; a late event
-    (expected up to ``lateness_days`` after its day, but never dropped)
-    therefore updates its own day.
+    those months, and replaced as partitions of the result; a late event,
+    however late, therefore updates its own day.
     """
     t = Tables(spark, root)
     members = t("members")
@@ -104,21 +100,19 @@ def daily_active_children_stream_job(
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         candidates = rd.qualifying_events(batch, None).drop("day")
-        fresh = append_new_keys(spark, candidates, epoch_id, store, "event_id")
-        month = F.substring("event_day", 1, 7)
-        touched = fresh.select(month.alias("month")).distinct()
-        events = stored_rows(spark, store)
-        if events is None:
+        fresh = append_new_keys(spark, candidates, epoch_id, store, "event_id", "event_day")
+        touched = [r[0] for r in fresh.select(MONTH_COL).distinct().collect()]
+        if not touched:
             return
-        events = rd.qualifying_events(events.join(touched, month == F.col("month"), "left_semi"), None)
-        counts = rp.daily_active_children(events, members)
+        events = in_months(stored_rows(spark, store, candidates), touched)
+        counts = rp.daily_active_children(rd.qualifying_events(events, None), members)
         (
             counts.withColumn("month", F.date_format("event_day", "yyyy-MM"))
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(daily)
         )
 
     run_available(file_stream(spark, source, max_files_per_trigger), handle, f"{state}/checkpoint")
-    result = spark.read.parquet(daily) if stored_rows(spark, store) is not None else None
+    result = read_table(spark, daily)
     if result is None:
         return spark.createDataFrame([], "event_day date, events bigint, children bigint")
     return result.select("event_day", "events", "children")
@@ -139,8 +133,7 @@ def purchase_dedup_stream_job(
     store = f"{state}/purchases"
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        append_new_keys(spark, batch.select(*PURCHASE_COLUMNS), epoch_id, store, "order_no")
+        append_new_keys(spark, batch.select(*PURCHASE_COLUMNS), epoch_id, store, "order_no", "purchase_ymd")
 
     run_available(file_stream(spark, source, max_files_per_trigger), handle, f"{state}/checkpoint")
-    rows = stored_rows(spark, store)
-    return rows.select(*PURCHASE_COLUMNS) if rows is not None else spark.createDataFrame([], t("purchases").select(*PURCHASE_COLUMNS).schema)
+    return stored_rows(spark, store, t("purchases")).select(*PURCHASE_COLUMNS)

@@ -1,17 +1,19 @@
 """An idempotent de-duplicating store fed by Structured Streaming micro-batches.
 
 Each micro-batch keeps the rows whose key is not yet stored by an earlier batch
-and writes them as the batch's own partition (``epoch``). A batch that is
-replayed after a restart sees the same earlier partitions, keeps the same rows
-and overwrites its own partition, so nothing is lost or counted twice. The
-streaming checkpoint records which input files each batch consumed.
+and writes them as its own partitions (``epoch``) below the month the row
+belongs to. Copies of a row agree on its day, so a batch is compared with its
+own months only. A batch that is replayed after a restart sees the same earlier
+partitions, keeps the same rows and overwrites its own partitions, so nothing
+is lost or counted twice. The streaming checkpoint records which input files
+each batch consumed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,47 +21,46 @@ from seglab.operators.merge import read_table
 from seglab.session import reliable_checkpoint
 
 EPOCH_COL = "epoch"
+MONTH_COL = "stored_month"
 
 
-def append_new_keys(spark: SparkSession, batch: DataFrame, epoch_id: int, store: str, key: str) -> DataFrame:
-    """Store rows of ``batch`` whose key no earlier batch stored; returns those rows."""
-    fresh = batch.dropDuplicates([key])
+def month_of(day: str) -> Column:
+    """``yyyyMM`` of a text date with or without separators; ``other`` if it has none."""
+    month = F.regexp_replace(F.substring(day, 1, 7), "-", "").substr(1, 6)
+    return F.when(month.rlike("^[0-9]{6}$"), month).otherwise("other")
+
+
+def append_new_keys(spark: SparkSession, batch: DataFrame, epoch_id: int, store: str, key: str, day: str) -> DataFrame:
+    """Store rows of ``batch`` whose key no earlier batch stored; returns those rows with their month."""
+    fresh = batch.dropDuplicates([key]).withColumn(MONTH_COL, month_of(day))
     prior = read_table(spark, store)
     if prior is not None:
-        fresh = fresh.join(prior.where(F.col(EPOCH_COL) < epoch_id).select(key), key, "left_anti")
+        months = [r[0] for r in fresh.select(MONTH_COL).distinct().collect()]
+        earlier = in_months(prior, months).where(F.col(EPOCH_COL) < epoch_id)
+        fresh = fresh.join(earlier.select(key), key, "left_anti")
     fresh = reliable_checkpoint(fresh)
     (
         fresh.withColumn(EPOCH_COL, F.lit(epoch_id))
+        .hint("rebalance", MONTH_COL)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(EPOCH_COL)
+        .partitionBy(MONTH_COL, EPOCH_COL)
         .parquet(store)
     )
     return fresh
 
 
-def stored_rows(spark: SparkSession, store: str) -> DataFrame | None:
-    df = read_table(spark, store)
-    return None if df is None else df.drop(EPOCH_COL)
-
-
-def write_version(df: DataFrame, path: str, epoch_id: int) -> None:
-    """Publish a result version for one batch; readers take the newest version."""
-    (
-        df.withColumn(EPOCH_COL, F.lit(epoch_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(EPOCH_COL)
-        .parquet(path)
-    )
+def in_months(rows: DataFrame, months: Iterable[str]) -> DataFrame:
+    """Rows of the given months; the scan skips all others."""
+    return rows.where(F.col(MONTH_COL).cast("string").isin(list(months)))
 
 
-def latest_version(spark: SparkSession, path: str) -> DataFrame | None:
-    df = read_table(spark, path)
+def stored_rows(spark: SparkSession, store: str, like: DataFrame) -> DataFrame:
+    """All rows of the store, with their month; an empty table with the columns of ``like`` if nothing was stored."""
+    df = read_table(spark, store)
     if df is None:
-        return None
-    newest = df.agg(F.max(EPOCH_COL)).first()[0]
-    return df.where(F.col(EPOCH_COL) == newest).drop(EPOCH_COL)
+        return spark.createDataFrame([], like.schema).withColumn(MONTH_COL, F.lit("other"))
+    return df.drop(EPOCH_COL)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:

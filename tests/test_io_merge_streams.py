@@ -9,14 +9,15 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from seglab.operators.merge import merge_keyed, stored
+from seglab.operators.merge import merge_keyed, range_bucket, stored
 from seglab.plans import feature_jobs as fj
 from seglab.plans import ingest as ig
 from seglab.plans import ingest_jobs as ij
+from seglab.plans import segmentation as sg
 from seglab.plans.label_model import accuracy, fit_label_model, training_rows
 from seglab.sources.jdbc import warehouse_scan
 from seglab.sources.labelled_csv import scan_labelled_files
-from seglab.sources.sinks import read_dated, write_dated
+from seglab.sources.sinks import DatedOutput, publish_dated, read_dated, write_dated
 from seglab.sources.tables import MissingInputError, Tables
 from seglab.streaming import jobs as st
 
@@ -197,3 +198,82 @@ def test_purchase_stream_keeps_one_row_per_order_across_restarts(spark, sf001, s
     expected = df.dropDuplicates(["order_no"])
     assert first <= expected.count()
     assert result.count() == expected.count() and result.exceptAll(expected).count() == 0
+
+
+@pytest.mark.parametrize("more_files", [False, True])
+def test_streams_keep_rows_for_later_run_dates(spark, sf001, scratch, more_files):
+    early, late = date(2024, 6, 12), date(2024, 8, 12)
+    for table, key, stream, batch in (
+        ("reading_events", "event_id", st.reading_profile_stream_job, fj.reading_profile_job),
+        ("menu_log", "log_id", st.app_activity_stream_job, fj.app_activity_job),
+    ):
+        rows = spark.read.parquet(f"{sf001}/{table}.parquet")
+        source, state = f"{scratch}/{table}", f"{scratch}/{table}-state"
+        first = rows.where(F.col(key) % 3 > 0) if more_files else rows
+        first.coalesce(1).write.parquet(source)
+        stream(spark, sf001, as_of=early, source=source, state_dir=state)
+        if more_files:
+            rows.where(F.col(key) % 3 == 0).coalesce(1).write.mode("append").parquet(source)
+        result, expected = stream(spark, sf001, as_of=late, source=source, state_dir=state), batch(spark, sf001, as_of=late)
+        assert result.exceptAll(expected).count() == 0 and expected.exceptAll(result).count() == 0
+
+
+def test_stream_without_qualifying_rows_gives_an_empty_table(spark, sf001, scratch):
+    events = spark.read.parquet(f"{sf001}/reading_events.parquet").limit(5).withColumn("event_day", F.lit("none"))
+    events.coalesce(1).write.parquet(f"{scratch}/source")
+    assert st.reading_profile_stream_job(spark, sf001, source=f"{scratch}/source", state_dir=f"{scratch}/state").count() == 0
+
+
+def test_csv_output_keeps_text_and_empty_reruns_leave_no_rows(spark, scratch):
+    df = spark.createDataFrame([(" 007 ", " F", 1), ("", None, 2), ("a\nb", 'say "x", \\N?', None)], "id string, name string, n int")
+    write_dated(df, scratch, date(2024, 8, 1))
+    back = read_dated(spark, scratch, df.schema, run_date=date(2024, 8, 1)).drop("run_date")
+    assert sorted(map(str, back.collect())) == sorted(map(str, df.collect()))
+    write_dated(df.limit(0), scratch, date(2024, 8, 1))
+    assert read_dated(spark, scratch, df.schema).count() == 0
+
+
+def test_failed_run_leaves_earlier_outputs(spark, scratch):
+    day = date(2024, 8, 1)
+    old = [DatedOutput(spark.createDataFrame([(i,)], "n int"), f"{scratch}/d{i}") for i in range(4)]
+    publish_dated(old, day)
+    broken = spark.range(1).select(F.raise_error(F.lit("no result")).cast("int").alias("n"))
+    new = [DatedOutput(spark.createDataFrame([(9,)], "n int") if i != 2 else broken, o.path) for i, o in enumerate(old)]
+    with pytest.raises(Exception, match="no result"):
+        publish_dated(new, day)
+    assert [read_dated(spark, o.path, o.rows.schema).first().n for o in old] == [0, 1, 2, 3]
+
+
+def test_merge_reads_touched_buckets_only_and_reports_unreadable_targets(spark, scratch, monkeypatch):
+    batch = lambda *keys: spark.createDataFrame([(k, k) for k in keys], "k bigint, v bigint")
+    target, seen = f"{scratch}/table", []
+
+    def resolve(df):
+        seen.append(df._jdf.queryExecution().executedPlan().toString())
+        return df.dropDuplicates(["k"])
+
+    merge_keyed(spark, target, batch(1, 2_000_001), "k", resolve, range_bucket("k"))
+    merge_keyed(spark, target, batch(2_000_002), "k", resolve, range_bucket("k"))
+    assert "PartitionFilters: [" in seen[1] and "key_bucket" in seen[1].split("PartitionFilters: [")[1].split("]")[0]
+    assert sorted(r.k for r in stored(spark, target).collect()) == [1, 2_000_001, 2_000_002]
+    with open(f"{scratch}/broken.parquet", "wb") as file:
+        file.write(b"this is no Parquet file")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        merge_keyed(spark, f"{scratch}/broken.parquet", batch(1), "k", resolve)
+
+
+def test_months_as_delivered_and_labels_without_complete_rows(spark, scratch):
+    rows = [("1", "", 5), ("2", None, 6), ("3", "202401", None), ("3", "202401", 4), ("4", "0202", 1)]
+    spark.createDataFrame(rows, "parent_id string, snapshot_month string, points bigint").write.parquet(f"{scratch}/point_snapshots.parquet")
+    found = {r.snapshot_month: (r.rows, r.restated) for r in ij.point_snapshot_load_job(spark, scratch).collect()}
+    assert found == {"": (1, 0), None: (1, 0), "202401": (2, 1), "0202": (1, 0)}
+
+    features = sg.CHILDREN.map_features
+    columns = dict.fromkeys((*sg.PARENTS.map_features, *features))
+    profile = lambda i, label, value: (f"{i}", "child_x.csv", label, *(value if c in features else None for c in columns))
+    labelled = spark.createDataFrame(
+        [profile(1, 1, 1.0), profile(2, 1, 2.0), profile(3, 2, None)],
+        "customer_id string, source_file string, cluster int, " + ", ".join(f"{c} double" for c in columns),
+    )
+    found = {r.cluster_label: (r.rows, r.agree, r.share) for r in sg.self_assignment(labelled, sg.CHILDREN).collect()}
+    assert found == {1: (2, 2, 1.0), 2: (0, 0, None)}
