@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from seglab import DEFAULT_AS_OF, codes
 from seglab.plans import parent_features as pf
 from seglab.plans import reading as rd
+from seglab.session import reliable_checkpoint
 from seglab.sources.tables import Tables
 
 
@@ -104,7 +105,7 @@ def parent_features_preview_job(spark: SparkSession, root: str, as_of: date = DE
 def parent_feature_coverage_job(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Parents yielded by each feature source and how many survive the merge."""
     t = Tables(spark, root)
-    sources = _parent_sources(t, as_of)
+    sources = [reliable_checkpoint(source) for source in _parent_sources(t, as_of)]  # each is counted several times
     return pf.feature_coverage(*sources, pf.parent_features(*sources))
 
 

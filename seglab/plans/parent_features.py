@@ -71,12 +71,12 @@ def purchase_rfm(
     rows = rows.withColumn("d", parse_compact_date("purchase_ymd")).where(F.col("d") >= as_date_lit(lo))
     if until is not None:
         rows = rows.where(F.col("d") <= as_date_lit(until))
-    rows = rows.dropDuplicates(["order_no"])
+    rows = rows.dropDuplicates(["order_no"]).withColumn("lines", F.lit(1))
     return rfm_from_rows(rows, [], as_of, as_date_lit(recent_lo))
 
 
 def rfm_from_rows(rows: DataFrame, run_cols: list[str], as_of, recent_lo) -> DataFrame:
-    """RFM aggregation of counting purchase rows (columns ``d``, amount, series_count).
+    """RFM aggregation of purchase rows, or of sums of them per day (columns ``d``, lines, amount, series_count).
 
     ``run_cols`` are extra grouping columns (a run date in back-fills); ``as_of``
     and ``recent_lo`` are dates or columns of those rows.
@@ -84,9 +84,9 @@ def rfm_from_rows(rows: DataFrame, run_cols: list[str], as_of, recent_lo) -> Dat
     recent = F.col("d") >= recent_lo
     agg = rows.groupBy(*run_cols, "parent_id").agg(
         F.max("d").alias("last_d"),
-        F.count(F.lit(1)).alias("total_purchase_count"),
+        F.sum("lines").alias("total_purchase_count"),
         F.sum("amount").alias("total_purchase_amount"),
-        F.count_if(recent).alias("purchase_freque_last_6_months"),
+        F.sum(F.when(recent, F.col("lines")).otherwise(F.lit(0))).alias("purchase_freque_last_6_months"),
         F.sum(F.when(recent, F.col("amount")).otherwise(F.lit(0))).alias("purchase_cost_last_6_months"),
         F.max("series_count").alias("total_series_count"),
     )
@@ -118,8 +118,8 @@ def purchase_rfm_backfill(
 
     With ``point_in_time`` only purchases on or before a run date count for it;
     without, later purchases count too, exactly as :func:`purchase_rfm` does.
-    One scan serves every run date: each distinct purchase is repeated once for
-    each run date whose window holds it, then all dates aggregate together.
+    One scan serves every run date: purchases are summed per parent and day, and
+    these rows are repeated for each run date whose window holds their day.
     """
     lo = min(months_before(r, window_months) for r in run_dates)
     hi = max(run_dates)
@@ -133,7 +133,10 @@ def purchase_rfm_backfill(
         holding = F.filter(dates, lambda r: (F.col("d") >= F.add_months(r, -window_months)) & (F.col("d") <= r))
     else:
         holding = F.filter(dates, lambda r: F.col("d") >= F.add_months(r, -window_months))
-    exploded = rows.withColumn("run_date", F.explode(holding))
+    per_day = rows.groupBy("parent_id", "d").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("amount").alias("amount"), F.max("series_count").alias("series_count")
+    )
+    exploded = per_day.withColumn("run_date", F.explode(holding))
     return rfm_from_rows(exploded, ["run_date"], F.col("run_date"), F.add_months(F.col("run_date"), -recent_months))
 
 
@@ -382,26 +385,30 @@ def app_activity_backfill(
 ) -> DataFrame:
     """App activity as of each run date from one scan of the visits.
 
-    Each distinct visit is repeated for the run dates whose window (as_of −
-    window to as_of, both 00:00) holds it, reduced per run date and app user,
+    Visits are first reduced per app user and day, those exactly at midnight
+    apart, as a window runs from 00:00 to 00:00 inclusive. These rows are repeated
+    for the run dates whose window holds them, reduced per run date and user,
     then spread over the qualifying memberships as :func:`app_activity` does.
     """
     lo, hi = min(run_dates), max(run_dates)
     span = (hi.year - lo.year) * 12 + (hi.month - lo.month) + 1
     visits = _flagged_visits(menu_log, menus, materials, hi, window_months + span)
     dates = F.array(*[F.lit(r) for r in sorted(run_dates)])
-    holding = F.filter(
-        dates,
-        lambda r: (F.col("visited_at") >= F.add_months(r, -window_months).cast("timestamp_ntz")) & (F.col("visited_at") <= r.cast("timestamp_ntz")),
-    )
-    exploded = visits.withColumn("run_date", F.explode(holding))
-    per_user = exploded.groupBy("run_date", "user_seq").agg(
+    day = F.to_date("visited_at")
+    per_day = visits.groupBy("user_seq", day.alias("day"), (F.col("visited_at") == day.cast("timestamp_ntz")).alias("at_midnight")).agg(
         F.max("visited_at").alias("last_visit"),
         F.count_if("is_home").alias("home"),
         F.count_if("is_search").alias("search"),
         F.count_if("is_material").alias("material"),
         F.count_if("is_coaching").alias("coaching"),
     )
+    holding = F.filter(
+        dates,
+        lambda r: (F.col("day") >= F.add_months(r, -window_months)) & ((F.col("day") < r) | ((F.col("day") == r) & F.col("at_midnight"))),
+    )
+    per_user = per_day.withColumn("run_date", F.explode(holding)).groupBy("run_date", "user_seq").agg(
+        F.max("last_visit").alias("last_visit"), *[F.sum(c).alias(c) for c in ("home", "search", "material", "coaching")]
+    )
     owners = qualifying_memberships(memberships).select("parent_id", "user_seq")
     per_parent = owners.join(per_user, "user_seq").groupBy("run_date", "parent_id").agg(
         F.max("last_visit").alias("last_visit"),

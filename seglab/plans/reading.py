@@ -182,16 +182,15 @@ def reading_profile_backfill(
 ) -> DataFrame:
     """Reading profiles as of each run date, from one scan of the events.
 
-    Each distinct qualifying event is repeated once for every run date whose
-    trailing window holds its day (at most ``window_months`` + 1 monthly dates),
-    then all run dates aggregate together with the run date as a key.
+    Events are first reduced to one row per child and day. These rows are
+    repeated for every run date whose trailing window holds their day (at most
+    ``window_months`` + 1 monthly dates) and aggregate with the run date as a key.
     """
     lo, hi = min(run_dates), max(run_dates)
     events = qualifying_events(reading_events, hi, window_months=window_months + months_between_dates(lo, hi))
     dates = F.array(*[F.lit(r) for r in sorted(run_dates)])
     holding = F.filter(dates, lambda r: (F.col("day") >= F.add_months(r, -window_months)) & (F.col("day") <= r))
-    exploded = events.withColumn("run_date", F.explode(holding))
-    days = child_day_totals(exploded, contents, members, ["run_date"])
+    days = child_day_totals(events, contents, members).withColumn("run_date", F.explode(holding))
     return profile_from_days(days, run_cols=["run_date"])
 
 

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seglab import DEFAULT_AS_OF, codes
+from seglab.functions.dates import parse_compact_date
 from seglab.plans import parent_features as pf
 from seglab.plans import reading as rd
 from seglab.plans import reports as rp
 from seglab.plans import segmentation as sg
+from seglab.plans import tracing as tr
 from seglab.plans.feature_jobs import parent_features_of
 from seglab.plans.segment_jobs import child_assignments, child_model, layout, parent_assignments, parent_model
 from seglab.session import reliable_checkpoint
@@ -65,20 +68,26 @@ def centroid_drift_job(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_
     return rp.centroid_drift(cents, parent_assignments(t, as_of, model), sg.PARENTS.assign_features)
 
 
+def _events_and_segments(t: Tables, as_of: date) -> tuple[DataFrame, DataFrame]:
+    """Qualifying events, read and de-duplicated once, and the child segments that follow from them."""
+    _, model = child_model(t)
+    events = reliable_checkpoint(rd.qualifying_events(t("reading_events"), as_of).drop("loaded_at"))
+    profiles = rd.profile_from_days(rd.child_day_totals(events, t("contents"), t("members")))
+    return events, sg.assign(profiles, sg.CHILDREN, model)
+
+
 def reading_subject_mix_by_segment_job(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Share of each child segment's qualifying reading events per subject area."""
     t = Tables(spark, root)
-    _, model = child_model(t)
-    events = rd.qualifying_events(t("reading_events"), as_of)
-    return rp.subject_mix(events, t("contents"), t("members"), child_assignments(t, as_of, model))
+    events, assigned = _events_and_segments(t, as_of)
+    return rp.subject_mix(events, t("contents"), t("members"), assigned)
 
 
 def top_books_by_child_segment_job(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF, top: int = 10) -> DataFrame:
     """The books read by the most distinct children of each child segment."""
     t = Tables(spark, root)
-    _, model = child_model(t)
-    events = rd.qualifying_events(t("reading_events"), as_of)
-    return rp.top_books(events, t("members"), t("contents"), child_assignments(t, as_of, model), top)
+    events, assigned = _events_and_segments(t, as_of)
+    return rp.top_books(events, t("members"), t("contents"), assigned, top)
 
 
 def approx_daily_active_children_job(spark: SparkSession, root: str) -> DataFrame:
@@ -134,20 +143,56 @@ def segment_size_backfill_job(spark: SparkSession, root: str, last: date = DEFAU
     twelve run dates come from one scan of each input (a row is repeated only
     for the run dates whose window holds it), and assignment is a projection.
     """
-    t = Tables(spark, root)
+    assigned = _monthly_segments(Tables(spark, root), pf.monthly_run_dates(last))
+    return assigned.groupBy("run_date", "population", "cluster_label").agg(F.count(F.lit(1)).alias("members"))
+
+
+def _monthly_segments(t: Tables, run_dates: Sequence[date]) -> DataFrame:
+    """Segments of all parents and children as of each run date, from one scan of each input."""
     _, p_model = parent_model(t)
     _, c_model = child_model(t)
-    run_dates = pf.monthly_run_dates(last)
     parents = pf.parent_features_backfill(
         t("purchases"), t("point_snapshots"), t("customer_records"), t("contracts"),
         t("menu_log"), t("menus"), t("materials"), t("memberships"), run_dates,
     )
     children = rd.reading_profile_backfill(t("reading_events"), t("contents"), t("members"), run_dates)
-    parts = []
-    for name, assigned in (("parents", sg.assign(parents, sg.PARENTS, p_model)), ("children", sg.assign(children, sg.CHILDREN, c_model))):
-        parts.append(
-            assigned.groupBy("run_date", "cluster_label").agg(F.count(F.lit(1)).alias("members")).select(
-                "run_date", F.lit(name).alias("population"), "cluster_label", "members"
-            )
-        )
-    return parts[0].unionByName(parts[1])
+    columns = lambda name, key: ("run_date", F.lit(name).alias("population"), F.col(key).alias("customer_id"), "cluster_label")
+    return sg.assign(parents, sg.PARENTS, p_model).select(*columns("parents", "parent_id")).unionByName(
+        sg.assign(children, sg.CHILDREN, c_model).select(*columns("children", "child_id"))
+    )
+
+
+def segment_stability_job(spark: SparkSession, root: str, last: date = DEFAULT_AS_OF) -> DataFrame:
+    """Share of customers who keep their segment between consecutive monthly runs of the last year."""
+    run_dates = pf.monthly_run_dates(last)
+    return rp.segment_stability(reliable_checkpoint(_monthly_segments(Tables(spark, root), run_dates)), run_dates)
+
+
+def segment_purchase_outcomes_job(spark: SparkSession, root: str, as_of: date = date(2024, 5, 12), months: int = 3) -> DataFrame:
+    """What each parent segment, as known on ``as_of``, bought in the ``months`` after it."""
+    t = Tables(spark, root)
+    _, model = parent_model(t)
+    day = parse_compact_date("purchase_ymd")
+    known = t("purchases").where(day.isNull() | (day <= F.lit(as_of)))
+    month = F.col("snapshot_month")
+    balances = t("point_snapshots").where(month.isNull() | (month < f"{as_of:%Y%m}"))
+    features = pf.parent_features(
+        pf.purchase_rfm(known, as_of), pf.latest_points(balances), pf.parent_age(t("customer_records"), t("contracts"), as_of),
+        pf.app_activity(t("menu_log"), t("menus"), t("materials"), t("memberships"), as_of),
+    )
+    later = t("purchases").where((day > F.lit(as_of)) & (day <= F.add_months(F.lit(as_of), months))).dropDuplicates(["order_no"])
+    return rp.purchase_outcomes(sg.assign(features, sg.PARENTS, model), later)
+
+
+def child_feature_coverage_job(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Children at each stage from membership to a complete reading profile."""
+    t = Tables(spark, root)
+    events = reliable_checkpoint(rd.qualifying_events(t("reading_events"), as_of).drop("loaded_at"))
+    return tr.child_feature_coverage(events, t("contents"), t("members"))
+
+
+def unresolved_codes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Codes of the logs without a look-up row."""
+    t = Tables(spark, root)
+    names = ("menu_log", "menus", "materials", "memberships", "reading_events", "contents", "members")
+    return tr.unresolved_codes(*map(t, names))

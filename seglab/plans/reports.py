@@ -152,3 +152,34 @@ def late_arrivals(reading_events: DataFrame, menu_log: DataFrame) -> DataFrame:
     events = summary(reading_events, "event_id", parse_iso_date("event_day"), "reading_events")
     visits = summary(menu_log, "log_id", F.to_date(parse_local_timestamp("visited_at")), "menu_log")
     return events.unionByName(visits)
+
+
+def segment_stability(assigned: DataFrame, run_dates: Sequence) -> DataFrame:
+    """How many customers keep their segment from one run to the next.
+
+    ``assigned`` has ``run_date, population, customer_id, cluster_label``. One row per run but the first, population and
+    label held in the run before it.
+    """
+    order = {d: i for i, d in enumerate(sorted(run_dates))}
+    number = F.create_map(*[F.lit(x) for pair in order.items() for x in pair])[F.col("run_date")]
+    rows = assigned.where("customer_id IS NOT NULL AND cluster_label IS NOT NULL").withColumn("run", number)
+    later = rows.select("population", "customer_id", "run", F.col("cluster_label").alias("label_now"))
+    earlier = rows.where(F.col("run") < len(order) - 1).withColumn("run", F.col("run") + 1).drop("run_date")
+    dates = F.array(*[F.lit(d) for d in order])
+    return (
+        earlier.join(later, ["population", "customer_id", "run"], "left").groupBy("run", "population", "cluster_label").agg(
+            F.count(F.lit(1)).alias("members"), F.count_if(F.col("label_now") == F.col("cluster_label")).alias("kept"),
+            F.count_if(F.col("label_now") != F.col("cluster_label")).alias("moved"), F.count_if(F.col("label_now").isNull()).alias("gone"),
+        )
+        .select(dates[F.col("run")].alias("run_date"), "population", "cluster_label", "members", "kept", "moved", "gone",
+                (F.col("kept") / F.col("members")).alias("kept_share"))
+    )
+
+
+def purchase_outcomes(assigned: DataFrame, later_purchases: DataFrame) -> DataFrame:
+    """Per segment, its parents and what they bought afterwards; ``later_purchases`` has one row per order line."""
+    bought = later_purchases.groupBy("parent_id").agg(F.count(F.lit(1)).alias("lines"), F.sum("amount").alias("amount"))
+    return assigned.select("parent_id", "cluster_label").join(bought, "parent_id", "left").groupBy("cluster_label").agg(
+        F.count(F.lit(1)).alias("parents"), F.count("lines").alias("buyers"), (F.count("lines") / F.count(F.lit(1))).alias("buyer_share"),
+        F.coalesce(F.sum("lines"), F.lit(0)).alias("order_lines"), F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(28,2)").alias("amount"),
+    )

@@ -8,6 +8,7 @@ partition per run date, so a rerun replaces only its date.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 
@@ -21,7 +22,7 @@ from seglab.operators.kmeans import refine_centroids
 from seglab.plans import segmentation as sg
 from seglab.plans.feature_jobs import parent_features_of, reading_profile_of
 from seglab.session import reliable_checkpoint, work_dir
-from seglab.sources.sinks import DatedOutput, publish_dated, read_dated, write_dated
+from seglab.sources.sinks import CSV_OPTIONS, DatedOutput, publish_dated, read_dated, write_dated
 from seglab.sources.tables import Tables
 
 PARENT_DATE_COL = "run_date"
@@ -329,3 +330,23 @@ def segment_label_model_job(spark: SparkSession, root: str, as_of: date = DEFAUL
     labelled = sg.file_rows(t("labelled_profiles"), sg.PARENTS)
     model = fit_label_model(training_rows(labelled, sg.PARENTS.map_features), sg.PARENTS.map_features)
     return score(model, parent_features_of(t, as_of), "parent_id", sg.PARENTS.map_features)
+
+
+def segmentation_from_sources_job(
+    spark: SparkSession, sources: Mapping[str, DataFrame | str], as_of: date = DEFAULT_AS_OF, output_root: str | None = None
+) -> DataFrame:
+    """The full segmentation run on tables from any mix of sources; returns every customer's segment as written.
+
+    ``sources`` maps each table name to a DataFrame (a warehouse or CSV scan) or to the name of a catalog table.
+    """
+    out = layout(spark, output_root)
+    segmentation_run_job(spark, sources, as_of, out.root)
+    types = {"cluster": "int", "cluster_label": "int", "distance": "double"}
+    parts = []
+    for name, path, date_col, key in (
+        ("parents", out.parent_segments, PARENT_DATE_COL, "parent_id"), ("children", out.child_segments, CHILD_DATE_COL, "child_id"),
+    ):
+        rows = spark.read.options(**CSV_OPTIONS).csv(f"{path}/{date_col}={as_of.isoformat()}")
+        columns = [F.col(c).cast(kind).alias(c) for c, kind in types.items()]
+        parts.append(rows.select(F.lit(name).alias("population"), F.col(key).alias("customer_id"), *columns))
+    return parts[0].unionByName(parts[1])

@@ -1,14 +1,15 @@
 """Loading the named input tables with up-front checks.
 
 Jobs read their inputs through :class:`Tables`, which resolves a table name to a
-Parquet dataset under a root folder and checks that the columns a job needs are
-present. A missing table or column fails at once, naming it, before any output
+Parquet dataset under a root folder, a catalog table or any DataFrame (a scan of
+a warehouse table or of CSV files, say) and checks that the columns a job needs
+are present. A missing table or column fails at once, naming it, before any output
 is written.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -46,22 +47,41 @@ TABLE_COLUMNS: dict[str, tuple[str, ...]] = {
 }
 
 
+#: Keys that are text in every job, whatever type a source gives them.
+TEXT_KEYS = ("parent_id", "child_id", "customer_id", "member_code", "contract_number", "contract_no", "material_id", "book_code")
+
+
 class Tables:
-    """Named Parquet tables under one root folder (any Hadoop path)."""
+    """Named input tables.
 
-    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
+    ``root`` is a folder of Parquet tables (any Hadoop path), or a mapping from
+    table name to a DataFrame or the name of a catalog table. Every job takes
+    either in place of its folder.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | Mapping[str, DataFrame | str], fmt: str = "parquet"):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.sources = None if isinstance(root, str) else root
+        self.root = root.rstrip("/") if isinstance(root, str) else "the given sources"
         self.fmt = fmt
         self._cache: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.{self.fmt}"
 
+    def _load(self, name: str) -> DataFrame:
+        if self.sources is None:
+            return self.spark.read.format(self.fmt).load(self.path(name))
+        if name not in self.sources:
+            raise MissingInputError(f"no source is given for input table {name!r}")
+        source = self.sources[name]
+        df = self.spark.table(source) if isinstance(source, str) else source
+        return df.withColumns({c: df[c].cast("string") for c in TEXT_KEYS if c in df.columns})
+
     def __call__(self, name: str, columns: Iterable[str] | None = None) -> DataFrame:
         if name not in self._cache:
             try:
-                self._cache[name] = self.spark.read.format(self.fmt).load(self.path(name))
+                self._cache[name] = self._load(name)
             except AnalysisException as exc:
                 raise MissingInputError(f"input table {name!r} not found at {self.path(name)}") from exc
         df = self._cache[name]
