@@ -140,14 +140,14 @@ def train(followed: DataFrame, rounds: int = 15) -> np.ndarray:
     return weights
 
 
-def score_texts(docs: DataFrame, frequent: int = 1 << 18) -> DataFrame:
+def score_texts(docs: DataFrame, frequent: int = 1 << 20) -> DataFrame:
     """One row per row of ``docs``: ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score``.
 
     ``score`` is the model's log10 probability of the text, ``base_score`` that of a smoothed unigram model. Both learn from
     all rows that aren't held out (see ``held_out``; rows without an id are). Tokens are words, with A-Z lower-cased, and
     one end; null and empty texts are the end alone. Repeated rows get equal results; an empty table gives an empty
     result; other columns of ``docs`` are ignored. Words are counted by 64-bit keys. ``frequent`` bounds the number of word
-    counts sent to every task.
+    counts sent to every task: those words that make up at least one in ``frequent`` training words.
     """
     spark = docs.sparkSession
     out = held_out(F.col("doc_id"), 10)
@@ -164,9 +164,10 @@ def score_texts(docs: DataFrame, frequent: int = 1 << 18) -> DataFrame:
     table = log_softmax(train(counts.where("kind = 1")), np.arange(CONTEXTS)) / np.log(10)
     inside = np.log10(n_class + SMOOTH * (v_class + 1))
     inside[END] = 0.0  # the end is alone in its class
-    known = word_counts.select("key", "n").orderBy(F.desc("n"), "key").limit(frequent).toArrow().sort_by("key")
+    least = max(1, -(-int(n_class.sum()) // frequent))  # no more than ``frequent`` words can reach this count
+    known = word_counts.where(F.col("n") >= least).select("key", "n").toArrow().sort_by("key")
     known_key, known_n = known.column("key").to_numpy(), known.column("n").to_numpy()
-    every_word = len(known_key) < frequent
+    every_word = least == 1
     sent = spark.sparkContext.broadcast(((table - inside).astype(np.float32), known_key, known_n))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
