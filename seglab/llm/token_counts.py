@@ -38,17 +38,18 @@ class CountTree:
     def __init__(self, raw: bytes, starts: np.ndarray, sums: np.ndarray):
         self.leaves = [raw[a:b] for a, b in zip(starts, [*starts[1:], len(raw)])]
         self.sums = sums.copy()
-        self.encoded = 0
+        #: Leaves whose text has changed and is still to be counted.
+        self.open: set[int] = set()
 
-    def _set(self, leaf: int, raw: bytes, count: int) -> None:
-        self.leaves[leaf] = raw
+    def set_count(self, leaf: int, count: int) -> None:
+        """Correct the count of a leaf and the sums above it."""
         node = leaf + len(self.sums) // 2
         change = count - self.sums[node]
         while node:
             self.sums[node] += change
             node //= 2
 
-    def edit(self, start: int, end: int, new: bytes, encode: UnitEncoder) -> None:
+    def edit(self, start: int, end: int, new: bytes) -> None:
         """Replace the bytes from ``start`` to ``end`` by ``new``."""
         ends = np.cumsum([len(leaf) for leaf in self.leaves])
         first = min(int(np.searchsorted(ends, start, "right")), len(self.leaves) - 1)
@@ -60,9 +61,9 @@ class CountTree:
             last += 1
             touched += self.leaves[last]
         for leaf in range(first + 1, last + 1):
-            self._set(leaf, b"", 0)
-        self._set(first, touched, encode.count(touched.decode("utf-8")))
-        self.encoded += len(touched)
+            self.leaves[leaf] = b""
+        self.leaves[first] = touched
+        self.open.update(range(first, last + 1))
 
 
 def _leaf_counts(column: pa.Array, tool: UnitEncoder) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -128,7 +129,7 @@ def apply_edits(docs: DataFrame, trees: DataFrame, edits: DataFrame, tokenizer_f
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tool = encoder(definition.value)
         for batch in ta.slices(batches):
-            rows = []
+            trees_of, sizes = [], []
             for row in batch.select(["text", "starts", "sums", "edits"]).to_pylist():
                 text = row["text"] or ""
                 tree = CountTree(text.encode("utf-8"), row["starts"], np.array(row["sums"], np.int64))
@@ -137,9 +138,19 @@ def apply_edits(docs: DataFrame, trees: DataFrame, edits: DataFrame, tokenizer_f
                     start = min(max(e["start"], 0), limit)
                     end = min(max(e["end"], start), limit)
                     at = len(text[:start].encode("utf-8"))
-                    tree.edit(at, at + len(text[start:end].encode("utf-8")), (e["new"] or "").encode("utf-8"), tool)
+                    tree.edit(at, at + len(text[start:end].encode("utf-8")), (e["new"] or "").encode("utf-8"))
                     limit = start
-                rows.append((len(row["edits"]), row["sums"][1], int(tree.sums[1]), sum(map(len, tree.leaves)), tree.encoded))
+                trees_of.append(tree)
+                sizes.append((len(row["edits"]), row["sums"][1]))
+            # All changed leaves of the batch are encoded together.
+            changed = [(tree, leaf) for tree in trees_of for leaf in tree.open]
+            found = tool.encode(pa.array([tree.leaves[leaf].decode("utf-8") for tree, leaf in changed], pa.string()))
+            for (tree, leaf), count in zip(changed, np.diff(found.bounds).tolist()):
+                tree.set_count(leaf, count)
+            rows = [
+                (*size, int(tree.sums[1]), sum(map(len, tree.leaves)), sum(len(tree.leaves[leaf]) for leaf in tree.open))
+                for size, tree in zip(sizes, trees_of)
+            ]
             names = ("n_edits", "tokens_before", "n_tokens", "n_bytes", "encoded_bytes")
             yield pa.record_batch({"doc_id": batch.column("doc_id")} | {n: pa.array(c, pa.int64()) for n, c in zip(names, zip(*rows))})
 
