@@ -24,6 +24,7 @@ SYMBOLS = "#*$%&|<>"
 #: Rule name: (measure, votes good up to, votes bad from). Between the two bounds the rule abstains.
 RULES: dict[str, tuple[str, float, float]] = {
     "symbols": ("n_symbols / n_words", 0.05, 0.3),
+    "symbol_runs": ("n_symbol_runs / n_words", 0.05, 0.3),
     "repeats": ("n_repeat_words / n_words", 0.2, 0.4),
     "copied_lines": ("n_dup_lines / n_lines", 0.1, 0.35),
     "shouting": ("n_upper / n_letters", 0.1, 0.4),
@@ -32,11 +33,11 @@ RULES: dict[str, tuple[str, float, float]] = {
     "word_length": ("abs(word_chars / n_words - 6)", 3.0, 6.0),
 }
 
-#: Prior beliefs about the rate of good votes and their weight, as a multiple of the corpus. The bounds above are set so
-#: that a bad vote on a good document is rare; without this belief, documents with one unusual trait would pass for a
-#: kind of good document. How often a rule misses a bad document is left almost free.
-ON_GOOD = (0.999, 50.0)
-ON_BAD = (0.6, 0.05)
+#: Prior beliefs about the rate of good votes and how many documents each is worth. They are few, so that the corpus decides
+#: how often a rule objects to good documents. One objection alone is then weak evidence: what marks junk is that rules
+#: object together. Symbols have two rules for this reason: a long dividing line has many symbols, but in one run.
+ON_GOOD = (0.99, 10.0)
+ON_BAD = (0.6, 10.0)
 
 
 def _size_without(text: Column, characters: str) -> Column:
@@ -57,6 +58,7 @@ def text_measures(docs: DataFrame) -> DataFrame:
         F.filter(F.split("text", "\n"), lambda line: line.rlike("[^\\x20\\x09-\\x0D]")).alias("lines"),
         F.length(F.translate("text", SPACES, "")).cast("long").alias("word_chars"),
         _size_without(F.col("text"), SYMBOLS).cast("long").alias("n_symbols"),
+        _size_without(F.regexp_replace("text", f"[{SYMBOLS}]+", "#"), "#").cast("long").alias("n_symbol_runs"),
         _size_without(F.col("text"), "!").cast("long").alias("n_exclamations"),
         F.length(F.regexp_replace("text", "[^A-Z]+", "")).cast("long").alias("n_upper"),
     )
@@ -128,8 +130,7 @@ def estimate_rules(voted: DataFrame, names: list[str], rounds: int = 12) -> dict
         model = {"good": ((row["good"] or 0.0) + 1) / (total + 2)}
         for n in names:
             for part, (belief, weight) in (("good", ON_GOOD), ("bad", ON_BAD)):
-                extra = weight * total + 1
-                model[f"{n}_{part}"] = ((row[f"{n}_{part}"] or 0.0) + extra * belief) / ((row[f"{n}_{part}_of"] or 0.0) + extra)
+                model[f"{n}_{part}"] = ((row[f"{n}_{part}"] or 0.0) + weight * belief) / ((row[f"{n}_{part}_of"] or 0.0) + weight)
     return model
 
 

@@ -32,6 +32,16 @@ def test_quality_separates_junk_from_prose(make_docs):
     assert [found[i].base_failed for i in (0, 155, 172)] == [False, False, True]
 
 
+def test_one_objection_does_not_reject_clean_documents(make_docs):
+    rng = random.Random(6)
+    rows = [(i, prose(rng, 120)) for i in range(240)]
+    rows += [(i, prose(rng, 120).upper()) for i in range(240, 256)]
+    rows += [(i, prose(rng, 120) + "\n" + "*" * 80) for i in range(256, 264)]
+    rows += [(i, " ".join(w + "###" for w in prose(rng, 120).split())) for i in range(264, 280)]
+    found = {r.doc_id: r.kept for r in score_quality(make_docs(rows)).collect()}
+    assert [i for i in found if not found[i]] == list(range(264, 280))
+
+
 def test_odd_rows_of_quality(odd_docs):
     found = score_quality(odd_docs)
     assert found.count() == odd_docs.count() and found.where("kept").count() == 0
