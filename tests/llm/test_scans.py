@@ -3,6 +3,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from importlib.resources import files
 
 import pytest
 
@@ -22,6 +23,22 @@ def test_licences_are_found_in_lines_and_paragraphs(make_docs):
     assert found == {1: ("CC-BY-NC-4.0", 1), 2: ("MIT", 1), 3: ("Apache-2.0", 1), 4: ("", 0), 5: ("", 0), 6: ("CC-BY-4.0,MIT", 2)}
 
 
+def test_licences_are_found_inside_lines_and_as_whole_texts(make_docs):
+    header = "// " + TEMPLATES["GPL-2.0"][2].replace(" modify", "\n// modify").replace(" either", "\n// either")
+    whole = {f.name.removesuffix(".txt"): f.read_text() for f in (files("seglab.llm") / "licences").iterdir()}
+    rows = [
+        (1, "Copyright 2020 Acme Corp. Released under the MIT License. All rights reserved."),
+        (2, "This work is licensed under the GNU General Public License, version 2."),
+        (3, f"{header}\nint main(void) {{ return 0; }}\nint other(int a) {{ return a + 1; }}\n" + "int more;\n" * 50),
+        (4, "Some words before. " * 9 + " ".join(whole["Apache-2.0"].split()) + " And some words after." * 9),
+        (5, "Our text is Licensed under CC BY-NC-SA 4.0. as are its pictures, and Released under the ISC License. is the code"),
+    ]
+    rows += [(10 + i, f"Preface\n\n{text}") for i, text in enumerate(whole.values())]
+    found = {r.doc_id: (r.licences, r.n_notices) for r in scan_licences(make_docs(rows)).collect()}
+    expected = {1: ("MIT", 1), 2: ("GPL-2.0", 1), 3: ("GPL-2.0", 1), 4: ("Apache-2.0", 1), 5: ("CC-BY-NC-SA-4.0,ISC", 2)}
+    assert found == expected | {10 + i: (name, 1) for i, name in enumerate(whole)}
+
+
 def test_odd_rows_of_the_licence_scan(odd_docs):
     assert scan_licences(odd_docs).where("n_notices = 0").count() == odd_docs.count()
     assert scan_licences(odd_docs.limit(0)).count() == 0
