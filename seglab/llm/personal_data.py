@@ -134,7 +134,7 @@ def fit_tagger(docs: DataFrame, sample_docs: int = 2_000, sample_windows: int =
                 seen = symbols(text or "")
                 if len(seen) >= WINDOW and len(starts := _windows(seen)):
                     marked = tags(len(seen), pattern_spans(text))
-                    for at in np.minimum(starts, len(seen) - WINDOW)[:20]:
+                    for at in np.minimum(starts, len(seen) - WINDOW):
                         xs.append(seen[at : at + WINDOW].astype(np.uint8).tobytes())
                         ys.append(marked[at : at + WINDOW].astype(np.uint8).tobytes())
             yield pa.record_batch({"x": pa.array(xs, pa.binary()), "y": pa.array(ys, pa.binary())})

@@ -7,9 +7,12 @@ from importlib.resources import files
 
 import pytest
 
+from seglab.llm.char_tagger import CharTagger
 from seglab.llm.licence_scan import TEMPLATES, scan_licences
 from seglab.llm.maxent_lm import score_texts
-from seglab.llm.personal_data import find_personal_data, mask_personal_data, masked, passes_luhn, pattern_spans, Span
+from seglab.llm.personal_data import (
+    WINDOW, Span, find_personal_data, fit_tagger, mask_personal_data, masked, passes_luhn, pattern_spans, symbols,
+)
 
 
 def test_licences_are_found_in_lines_and_paragraphs(make_docs):
@@ -98,6 +101,15 @@ def test_personal_data_is_found_and_masked(make_docs):
     assert masked("abcdef", [Span(0, 1, 4), Span(3, 2, 5)]) == "a[email]f"
 
 
+def test_the_tagger_learns_from_all_of_a_long_document(make_docs, monkeypatch):
+    seen = []
+    monkeypatch.setattr(CharTagger, "fit", lambda self, x, y: seen.append(x))
+    text = "page 1 of many " * 1_000 + "~" * WINDOW + " 7"
+    fit_tagger(make_docs([(1, text)]))
+    end = symbols(text)[-WINDOW:]
+    assert (seen[0] == end).all(axis=1).any()
+
+
 def test_odd_rows_of_personal_data(odd_docs):
     assert find_personal_data(odd_docs).where("spans = ''").count() == odd_docs.count()
     assert find_personal_data(odd_docs.limit(0)).count() == 0
