@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from seglab import codes
 from seglab.operators.merge import merge_keyed, range_bucket, stored
 from seglab.plans import feature_jobs as fj
 from seglab.plans import ingest as ig
@@ -54,6 +55,20 @@ def test_labelled_csv_scan_picks_greatest_path_and_keeps_text_ids(spark, scratch
         scan_labelled_files(spark, scratch, ["absent.csv"])
 
 
+def test_labelled_csv_names_a_missing_feature_and_reads_decimal_labels(spark, scratch):
+    header = ["customer_id", "cluster", *codes.CHILD_FEATURES]
+    rows = [["007", "3.0", *"123456789", "10"], ["008", "", *"123456789", "10"]]
+    write_csv(f"{scratch}/child_1.csv", header, rows)
+    found = {r.customer_id: (r.cluster, r.culture_art, r.remain_point) for r in scan_labelled_files(spark, scratch, ["child_1.csv"]).collect()}
+    assert found == {"007": (3, 10.0, None), "008": (None, 10.0, None)}
+    write_csv(f"{scratch}/parents_1.csv", header, rows)
+    with pytest.raises(MissingInputError, match="search_count_total"):
+        scan_labelled_files(spark, scratch, ["parents_1.csv"])
+    write_csv(f"{scratch}/child_2.csv", header, [["007", "3.5", *"123456789", "10"]])
+    with pytest.raises(Exception, match="not a segment label"):
+        scan_labelled_files(spark, scratch, ["child_2.csv"]).collect()
+
+
 def test_jdbc_scan_reads_every_row_once_in_ranges(spark):
     url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
     props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
