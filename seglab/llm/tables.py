@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +40,15 @@ def held_out(doc_id: Column, folds: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds == 0, F.lit(True))
 
 
-def keep_documents(docs: DataFrame, kept_ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is in ``kept_ids``, one per id, with the columns of ``docs``."""
-    return docs.join(kept_ids.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+def keep_one_of_each(docs: DataFrame, groups: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of ``docs`` that ``groups`` marks as ``kept``, with the columns of ``docs``.
+
+    ``groups`` gets every row under a new, unique ``doc_id`` with its ``text`` and returns ``doc_id`` and ``kept``. The choice
+    therefore depends on texts alone: rows without an id, and different texts that share one, are all kept.
+    """
+    key = "row_key"
+    while key in docs.columns:
+        key += "_"
+    rows = staged(docs.withColumn(key, F.monotonically_increasing_id()), "keyed-documents")
+    kept = groups(rows.select(F.col(key).alias("doc_id"), "text")).where("kept").select(F.col("doc_id").alias(key))
+    return rows.join(kept, key, "left_semi").select(docs.columns)

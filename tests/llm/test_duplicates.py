@@ -1,12 +1,13 @@
 import hashlib
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from seglab.llm.components import connected_components
 from seglab.llm.exact_dedup import exact_groups
 from seglab.llm.minhash_dedup import near_duplicates
-from seglab.llm.tables import keep_documents
+from seglab.llm.tables import keep_one_of_each
 
 
 def rows_of(df, key="doc_id"):
@@ -85,7 +86,10 @@ def test_components_of_chains_and_loops(spark):
     assert found == {i: 20 for i in range(20, 46)} | {1: 1, 5: 1, 7: 1, 9: 1}
 
 
-def test_kept_documents_have_all_columns_once(odd_docs):
-    kept = keep_documents(odd_docs, exact_groups(odd_docs).where("kept"))
-    assert kept.columns == odd_docs.columns
-    assert sorted(r.doc_id for r in kept.collect()) == [2, 3, 4, 6, 7, 8, 9]
+@pytest.mark.parametrize("groups", [exact_groups, near_duplicates])
+def test_one_row_of_each_text_stays_whatever_its_id(make_docs, groups):
+    rows = [(None, "no id at all but words"), (7, "first text under seven"), (7, "second one shares its id"), (8, "a fourth text of words")]
+    docs = make_docs([*rows, (9, "A fourth text of words"), (8, "a fourth text of words")]).withColumn("row_key", F.lit(1))
+    kept = keep_one_of_each(docs, groups)
+    assert kept.columns == docs.columns
+    assert sorted(r.text.lower() for r in kept.collect()) == sorted(text for _, text in rows)
