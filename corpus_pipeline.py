@@ -1,4 +1,8 @@
-"""From raw documents to packed training sequences, in stages that are each written and read again."""
+"""From raw documents to packed training sequences, in stages that are each written and read again.
+
+Every stage takes all rows it is given: a null text counts as empty, ids may be missing or repeated, further columns pass
+through, and an empty table gives an empty one. Which rows the filtering stages drop depends on their texts alone.
+"""
 
 from __future__ import annotations
 
@@ -9,7 +13,7 @@ from seglab.llm.exact_dedup import exact_groups
 from seglab.llm.minhash_dedup import near_duplicates
 from seglab.llm.packing import pack
 from seglab.llm.personal_data import mask_personal_data
-from seglab.llm.tables import keep_documents, staged, table
+from seglab.llm.tables import keep_one_of_each, staged, table
 from seglab.llm.toxicity import without_toxic
 
 
@@ -19,13 +23,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of equal texts."""
-    return keep_documents(docs, exact_groups(docs).where("kept"))
+    """One document of each group of equal texts; null and empty texts are one group."""
+    return keep_one_of_each(docs, exact_groups)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
-    return keep_documents(docs, near_duplicates(docs).where("kept"))
+    """One document of each group of near-duplicates; texts without words are like nothing and stay."""
+    return keep_one_of_each(docs, near_duplicates)
 
 
 def mask_people(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
