@@ -59,6 +59,7 @@ class FmIndex:
             reach *= 2
         before = np.empty(self.size, np.int64)
         before[rank] = np.roll(text, 1)
+        self.before = before.astype(np.int32)
         order = np.argsort(before, kind="stable")
         self.places = before[order] * (self.size + 1) + order
 
@@ -73,6 +74,21 @@ class FmIndex:
         found = Ranges(ranges.query, np.searchsorted(self.places, base + ranges.low), np.searchsorted(self.places, base + ranges.high))
         return found.where(found.low < found.high)
 
+    def possible_letters(self, ranges: Ranges) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs (number of a range, letter) that cover all letters found before each range.
+
+        A range of fewer suffixes than there are letters is read; a wider one gets the whole alphabet.
+        """
+        n, size = len(self.alphabet), ranges.high - ranges.low
+        wide, narrow = np.flatnonzero(size > n), np.flatnonzero(size <= n)
+        size = size[narrow]
+        ends = np.cumsum(size)
+        ranks = np.repeat(ranges.low[narrow] - (ends - size), size) + np.arange(size.sum())
+        read = np.unique(np.repeat(narrow, size) * (n + 1) + self.before[ranks])
+        read = read[read % (n + 1) != DELIMITER]
+        every = (np.repeat(wide, n), np.tile(np.arange(1, n + 1), len(wide)))
+        return tuple(np.concatenate(x) for x in zip(every, np.divmod(read, n + 1)))
+
     def near(self, queries: Sequence[str], exact: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs (query, word) of numbers where the word is the query but for one letter inserted, deleted or replaced.
 
@@ -87,11 +103,9 @@ class FmIndex:
         for done in range(int(size.max(initial=0)) + 1):
             # From here on, one letter may differ: an inserted one is read without leaving the query's own letter behind.
             open_ = sound.where(done >= exact[sound.query])
-            n = len(self.alphabet)
-            letter = np.tile(np.arange(1, n + 1), len(open_.query))
-            each = Ranges(np.arange(len(letter)), np.repeat(open_.low, n), np.repeat(open_.high, n))
-            other = self.extend(each, letter)
-            letter, other = letter[other.query], other._replace(query=np.repeat(open_.query, n)[other.query])
+            place, letter = self.possible_letters(open_)
+            other = self.extend(open_.where(place)._replace(query=np.arange(len(place))), letter)
+            letter, other = letter[other.query], other._replace(query=open_.query[place[other.query]])
             flawed |= other
             ended = size[flawed.query] == done
             found.append(self.extend(flawed.where(ended), DELIMITER))
