@@ -12,6 +12,7 @@ from seglab.llm.minhash_dedup import near_duplicates
 from seglab.llm.packing import pack
 from seglab.llm.personal_data import find_personal_data
 from seglab.llm.quality_rules import score_quality
+from seglab.llm.secret_scan import find_secrets
 from seglab.llm.sentencepiece_codec import decode_documents, encode_documents
 from seglab.llm.tables import staged, table
 from seglab.llm.token_counts import apply_edits, count_tokens
@@ -66,6 +67,19 @@ def licence_job(spark: SparkSession, root: str) -> DataFrame:
     return scan_licences(table(spark, root, "documents"))
 
 
+def secret_digests(found: DataFrame, kinds: tuple[str, ...] = ("assign", "access", "hex")) -> DataFrame:
+    """Per document, the number of secrets of each of ``kinds``, a digest of their places, and all places as text."""
+    of_kinds = lambda *some: F.filter("secrets", lambda s: s["kind"].isin(*some))
+    places = lambda some: F.array_join(F.transform(some, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    counts = [F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds]
+    return found.select("doc_id", *counts, F.sha2(places(of_kinds(*kinds)).cast("binary"), 256).alias("base_sha256"), places(F.col("secrets")).alias("spans"))
+
+
+def secrets_job(spark: SparkSession, root: str) -> DataFrame:
+    """Credentials in every document."""
+    return secret_digests(find_secrets(table(spark, root, "documents")))
+
+
 def token_counts_job(docs: DataFrame, edits: DataFrame) -> DataFrame:
     """Token counts of all documents before and after their edits."""
     return apply_edits(docs, staged(count_tokens(docs), "count-trees"), edits)
