@@ -12,8 +12,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from decimal import Decimal
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seglab.operators.centroids import Centroid
@@ -23,25 +24,37 @@ from seglab.session import reliable_checkpoint
 EXACT_SUM = "decimal(38,10)"
 
 
+class Refit(NamedTuple):
+    """The refined centroids, the rounds performed, and each centroid's members in the last round, who belonged to ``last``."""
+
+    final: list[Centroid]
+    rounds: int
+    members: dict[int, int]
+    last: list[Centroid]
+
+
+def complete(features: Sequence[str]) -> Column:
+    """Whether a row has every feature."""
+    return reduce(lambda a, b: a & b, [F.col(f).isNotNull() for f in features])
+
+
 def refine_centroids(
     population: DataFrame,
     features: Sequence[str],
     start: Sequence[Centroid],
     max_rounds: int = 20,
-) -> tuple[list[Centroid], int, dict[int, int]]:
+) -> Refit:
     """Iterate assign-and-average from ``start``.
 
     Rows with a missing feature take no part. A centroid with no rows stays
     where it is. Stops when no assignment changes between two rounds or after
-    ``max_rounds``. Returns the final centroids, the rounds performed and the
-    member count of each centroid in the last round.
+    ``max_rounds``.
     """
-    complete = reduce(lambda a, b: a & b, [F.col(f).isNotNull() for f in features])
     # Reliable checkpoint (survives executor loss) plus an in-memory copy for the rounds.
-    points = reliable_checkpoint(population.where(complete).select(*features)).persist()
+    points = reliable_checkpoint(population.where(complete(features)).select(*features)).persist()
     current = list(start)
     if not current:
-        return current, 0, {}
+        return Refit(current, 0, {}, current)
     previous: list[Centroid] | None = None
     members: dict[int, int] = {c.cluster: 0 for c in current}
     rounds = 0
@@ -72,4 +85,4 @@ def refine_centroids(
         if rounds > 1 and total_changed == 0:
             break
     points.unpersist()
-    return current, rounds, members
+    return Refit(current, rounds, members, previous or current)

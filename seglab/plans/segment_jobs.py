@@ -18,11 +18,13 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, St
 
 from seglab import DEFAULT_AS_OF, codes
 from seglab.operators.centroids import Centroid
-from seglab.operators.kmeans import refine_centroids
+from seglab.operators.kmeans import Refit, complete, refine_centroids
+from seglab.operators.nearest import nearest_index
 from seglab.plans import segmentation as sg
 from seglab.plans.feature_jobs import parent_features_of, reading_profile_of
 from seglab.session import reliable_checkpoint, work_dir
-from seglab.sources.sinks import CSV_OPTIONS, DatedOutput, publish_dated, read_dated, write_dated
+from seglab.sources.labelled_csv import newest_files, scan_labelled_files
+from seglab.sources.sinks import CSV_OPTIONS, DatedOutput, folder_exists, publish_csv_file, publish_dated, read_dated, write_dated
 from seglab.sources.tables import Tables
 
 PARENT_DATE_COL = "run_date"
@@ -297,12 +299,12 @@ def centroid_output_job(spark: SparkSession, root: str, as_of: date = DEFAULT_AS
 
 # ------------------------------------------------------------ refits
 
-def _refit_frame(spark: SparkSession, population: sg.Population, final, rounds: int, members: dict[int, int]) -> DataFrame:
+def _refit_frame(spark: SparkSession, population: sg.Population, refit: Refit) -> DataFrame:
     schema = StructType(
         [StructField("cluster", IntegerType()), StructField("cluster_label", IntegerType()), StructField("rounds", IntegerType()), StructField("members", LongType())]
         + [StructField(f, DoubleType()) for f in population.assign_features]
     )
-    rows = [(c.cluster, c.label, rounds, int(members.get(c.cluster, 0)), *c.coords) for c in final]
+    rows = [(c.cluster, c.label, refit.rounds, int(refit.members.get(c.cluster, 0)), *c.coords) for c in refit.final]
     return spark.createDataFrame(rows, schema)
 
 
@@ -310,16 +312,47 @@ def parent_kmeans_refit_job(spark: SparkSession, root: str, as_of: date = DEFAUL
     """Parent centroids refined on the whole current parent population."""
     t = Tables(spark, root)
     _, model = parent_model(t)
-    final, rounds, members = refine_centroids(parent_features_of(t, as_of), sg.PARENTS.assign_features, model, max_rounds)
-    return _refit_frame(spark, sg.PARENTS, final, rounds, members)
+    return _refit_frame(spark, sg.PARENTS, refine_centroids(parent_features_of(t, as_of), sg.PARENTS.assign_features, model, max_rounds))
 
 
 def child_kmeans_refit_job(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF, max_rounds: int = 20) -> DataFrame:
     """Child centroids refined on all current reading profiles."""
     t = Tables(spark, root)
     _, model = child_model(t)
-    final, rounds, members = refine_centroids(reading_profile_of(t, as_of), sg.CHILDREN.assign_features, model, max_rounds)
-    return _refit_frame(spark, sg.CHILDREN, final, rounds, members)
+    return _refit_frame(spark, sg.CHILDREN, refine_centroids(reading_profile_of(t, as_of), sg.CHILDREN.assign_features, model, max_rounds))
+
+
+def labelled_profiles_refresh_job(
+    spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF, folder: str | None = None, max_rounds: int = 20
+) -> DataFrame:
+    """Write the next pair of labelled files from the whole current population, and return their rows.
+
+    Labels are those of the refitted centroids. Each file keeps its base name and lies in a folder of ``folder`` that is named
+    for the run date, so that the next scan of ``folder`` picks it up; earlier files stay. It fails before writing if an
+    earlier file's path would sort behind the new one's, as that file would be picked again.
+    """
+    t = Tables(spark, root)
+    folder = folder or work_dir(spark, "labelled-profiles", uuid.uuid4().hex)
+    target = f"{folder}/refreshed-{as_of.isoformat()}"
+    names = []
+    for population, model_of, features_of in ((sg.PARENTS, parent_model, parent_features_of), (sg.CHILDREN, child_model, reading_profile_of)):
+        name = sg.file_rows(t("labelled_profiles"), population).agg(F.max("source_file")).first()[0]
+        _, model = model_of(t)
+        people = reliable_checkpoint(features_of(t, as_of))
+        refit = refine_centroids(people, population.assign_features, model, max_rounds)
+        labels = F.array(*[F.lit(c.label) for c in refit.last])
+        label = F.element_at(labels, nearest_index(population.assign_features, refit.last) + 1)
+        rows = people.where(complete(population.assign_features) & F.col(population.key).isNotNull()).select(
+            F.col(population.key).alias("customer_id"), label.alias("cluster"), *[F.col(f).cast("double").alias(f) for f in population.map_features]
+        )
+        names.append((name, rows))
+    if folder_exists(spark, folder):
+        for name, path in newest_files(spark, folder, [n for n, _ in names]).items():
+            if path.split(":", 1)[-1].lstrip("/") > f"{target}/{name}".split(":", 1)[-1].lstrip("/"):
+                raise ValueError(f"{path} sorts behind {target}, so the next run would not take the refreshed file")
+    for name, rows in names:
+        publish_csv_file(rows, target, name)
+    return scan_labelled_files(spark, folder, [n for n, _ in names])
 
 
 def segment_label_model_job(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:

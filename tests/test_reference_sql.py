@@ -2,6 +2,7 @@
 
 import pytest
 
+from seglab.plans import behaviour_jobs as bj
 from seglab.plans import feature_jobs as fj
 from seglab.plans import ingest_jobs as ij
 from seglab.plans import report_jobs as rj
@@ -55,6 +56,12 @@ JOBS = {
     "customer_current_merge": ij.customer_current_merge_job,
     "point_snapshot_load": ij.point_snapshot_load_job,
     "reading_profile_backfill": rj.reading_profile_backfill_job,
+    "customer_state_history": bj.customer_state_history_job,
+    "app_sessions": bj.app_sessions_job,
+    "next_purchase_curve": bj.next_purchase_curve_job,
+    "purchase_window_history": bj.purchase_window_history_job,
+    "books_read_together": bj.books_read_together_job,
+    "segment_silhouette": bj.segment_silhouette_job,
 }
 
 # Streaming jobs are checked against the SQL of the batch result they maintain.

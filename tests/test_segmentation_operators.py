@@ -98,7 +98,7 @@ def test_kmeans_refit_matches_lloyd(spark):
     data = np.vstack([rng.integers(0, 10, size=(40, 2)), rng.integers(30, 40, size=(40, 2))]).astype(float)
     df = spark.createDataFrame([tuple(map(float, r)) for r in data] + [(None, 1.0)], "a double, b double")
     start = [Centroid(0, 7, (0.0, 0.0)), Centroid(1, 8, (5.0, 5.0)), Centroid(2, 9, (100.0, 100.0))]
-    final, rounds, members = refine_centroids(df, ["a", "b"], start, max_rounds=20)
+    final, rounds, members, _ = refine_centroids(df, ["a", "b"], start, max_rounds=20)
     cur = np.array([c.coords for c in start])
     prev_assign = None
     for r in range(1, 21):
