@@ -1,22 +1,24 @@
 """Packing documents into fixed training windows together with their lexical neighbours.
 
-The corpus is dealt by hash into shards of bounded size, each with its own BM25 index. A seed document opens a window;
-the index ranks the shard's unused documents by their likeness to the seed, and they fill the window in that order. The
-document that no longer fits is cut, and its rest seeds the next window, so only a shard's last window has padding.
+The corpus is dealt by subject into shards of bounded size (see ``neighbourhoods``), each with its own BM25 index. A seed
+document opens a window; the index ranks the shard's documents by their likeness to the seed, and those still unused fill the
+window in that order. The document that no longer fits is cut, and its rest seeds the next window, so only a shard's last window
+has padding.
 """
 
 from __future__ import annotations
 
-import math
+import itertools
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from seglab.llm import text_arrays as ta
+from seglab.llm.neighbourhoods import anchors, with_shards, word_spread
+from seglab.llm.tables import staged
 from seglab.llm.unit_tokens import encoder, tokenizer_json
 
 K1, B = 1.2, 0.75
@@ -50,57 +52,57 @@ class Bm25Index:
         self.doc, self.first, self.df = doc, first, np.where(idf > 0, df, 0)
         self.n = n
 
-    def scores(self, terms: np.ndarray) -> np.ndarray:
-        """The BM25 score of every document of the shard for a query's distinct terms."""
+    def ranking(self, terms: np.ndarray) -> Iterator[int]:
+        """Documents of the shard that share terms with a query, given as distinct terms: best BM25 score first."""
         at = np.searchsorted(self.terms, terms)
         df = self.df[at]
         ends = np.cumsum(df)
         place = np.repeat(self.first[at] - (ends - df), df) + np.arange(ends[-1] if len(ends) else 0)
-        return np.bincount(self.doc[place], self.weight[place], self.n)
+        scores = np.bincount(self.doc[place], self.weight[place], self.n)
+        found = np.flatnonzero(scores)
+        return iter(found[np.argsort(-scores[found], kind="stable")])
 
 
 def fill_windows(sizes: np.ndarray, terms: list[np.ndarray], counts: list[np.ndarray], window: int) -> Iterator[tuple[int, int, int, int, int]]:
     """Pieces ``(document, start, length, window number, offset)`` that cover every token of every document once."""
     index = Bm25Index(terms, counts)
     unused = np.ones(len(sizes), bool)
-    number, offset = 0, 0
-    following = 0
-    doc, start, ranks = -1, 0, None
+    in_order = iter(range(len(sizes)))
+    number, offset, ranking = 0, 0, None
     for _ in range(len(sizes)):
-        if ranks is None:
-            while not unused[following]:
-                following += 1
-            doc = following
-        else:
-            doc = int(np.argmax(np.where(unused, ranks, -1.0)))
+        doc = next((d for d in itertools.chain(ranking or (), in_order) if unused[d]))
         unused[doc] = False
         start = 0
         while start < sizes[doc]:
             length = min(window - offset, int(sizes[doc]) - start)
             if offset == 0:
-                ranks = None  # what opens a window is its seed
+                ranking = None  # what opens a window is its seed
             yield doc, start, length, number, offset
             start, offset = start + length, offset + length
             if offset == window:
                 number, offset = number + 1, 0
         if offset == 0:
-            ranks = None
-        elif ranks is None:
-            ranks = index.scores(terms[doc])
+            ranking = None
+        elif ranking is None:
+            ranking = index.ranking(terms[doc])
 
 
-def pack(docs: DataFrame, window: int = 4096, end_id: int = 2, shard_bytes: int = 16_000_000, tokenizer_folder: str | None = None) -> DataFrame:
+def pack(
+    docs: DataFrame, window: int = 4096, end_id: int = 2, shard_bytes: int = 16_000_000, shard_docs: int = 20_000, tokenizer_folder: str | None = None
+) -> DataFrame:
     """One row per piece: ``doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset``.
 
     A document is its token ids and ``end_id``; null and empty texts are ``end_id`` alone. Rows that repeat an id are packed
     as documents of their own. An empty table gives an empty result; other columns of ``docs`` are ignored. A shard holds
-    about ``shard_bytes`` of text, however large the corpus is.
+    about ``shard_bytes`` of text and ``shard_docs`` documents at most, however large the corpus is.
     """
     spark = docs.sparkSession
     definition = spark.sparkContext.broadcast(tokenizer_json(tokenizer_folder))
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_shards = max(1, math.ceil(total / shard_bytes))
+    spread = word_spread(docs)
+    fitting = min(shard_docs, spread.n_docs * shard_bytes / max(spread.n_bytes, 1))
+    n_shards = max(1, round(spread.n_bytes / shard_bytes), round(spread.n_docs / shard_docs))
+    shared = spark.sparkContext.broadcast(spread)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tool = encoder(definition.value)
@@ -112,7 +114,11 @@ def pack(docs: DataFrame, window: int = 4096, end_id: int = 2, shard_bytes: int
             column = pa.Array.from_buffers(
                 pa.binary(), batch.num_rows, [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(ids)]
             )
-            yield pa.record_batch({"doc_id": batch.column("doc_id"), "shard": batch.column("shard"), "ids": column})
+            texts = ta.read_texts(batch.column("text"))
+            yield pa.record_batch({
+                "doc_id": batch.column("doc_id"), "anchor": pa.array(anchors(texts, shared.value, fitting)),
+                "n_bytes": pa.array(np.diff(texts.bounds)), "ids": column,
+            })
 
     def pack_shard(shard: pa.Table) -> pa.Table:
         tool = encoder(definition.value).tokenizer
@@ -133,11 +139,11 @@ def pack(docs: DataFrame, window: int = 4096, end_id: int = 2, shard_bytes: int
             "ids_crc32": pa.array(crc, pa.int64()), "doc_tokens": sizes[doc], "sequence_id": base + number, "offset": offset,
         })
 
-    # The text takes part in the hash so that rows without an id are spread as well.
-    shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_shards)).alias("shard")
+    tokenized = staged(
+        docs.select("doc_id", "text").mapInArrow(tokenize, f"doc_id {id_type}, anchor bigint, n_bytes bigint, ids binary"), "tokenized-documents"
+    )
     return (
-        docs.select("doc_id", "text", shard)
-        .mapInArrow(tokenize, f"doc_id {id_type}, shard bigint, ids binary")
+        with_shards(tokenized, shard_bytes, shard_docs).repartition(n_shards, "shard")
         .groupBy("shard").applyInArrow(
             pack_shard,
             f"doc_id {id_type}, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint",

@@ -7,7 +7,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from seglab.llm.packing import pack
+from seglab.llm.packing import fill_windows, pack
 from seglab.llm.sentencepiece_codec import codec, decode_documents, encode_documents, model_bytes
 from seglab.llm.token_counts import apply_edits, count_tokens
 from seglab.llm.unit_tokens import encoder, tokenizer_json
@@ -80,6 +80,28 @@ def test_windows_hold_lexical_neighbours(make_docs, tokenizer):
     assert same > 0.75
 
 
+def test_neighbours_are_found_across_the_whole_corpus(make_docs, tokenizer):
+    """Sixty subjects in about sixty shards: by chance, a shard would hold one document of each."""
+    rng = random.Random(9)
+    common = [f"the{w}" for w in "abcdefgh"]
+    subjects = [[f"{a}{b}{w}" for w in ("lor", "mip", "sna", "tok", "vel", "wun", "zib", "qua")] for a in "bcdfghjklm" for b in "aeiouy"]
+    docs = make_docs((i, " ".join(rng.choices(subjects[i % 60], k=20) + rng.choices(common, k=20))) for i in range(3600)).repartition(6)
+    pieces, _ = check_packing(docs, tokenizer, window=1024, shard_bytes=11_000)
+    assert len({p.sequence_id >> 32 for p in pieces}) > 30
+    windows = {}
+    for p in pieces:
+        windows.setdefault(p.sequence_id, []).append(p.doc_id % 60)
+    shares = [max(map(w.count, set(w))) / len(w) for w in windows.values()]
+    assert sum(shares) / len(shares) > 0.75
+
+
+def test_many_short_documents_are_each_placed_once():
+    terms = [np.array([i % 50], np.uint64) for i in range(20_000)]
+    pieces = list(fill_windows(np.full(20_000, 3), terms, [np.ones(1, np.int64)] * 20_000, 4096))
+    assert sum(p[2] for p in pieces) == 60_000 and len({p[0] for p in pieces}) == 20_000
+    assert pieces[-1][3] == 14 and all(p[0] % 50 == 0 for p in pieces[:400])
+
+
 def test_counts_follow_edits(make_docs, spark, tokenizer):
     rng = random.Random(9)
     texts = {i: "".join(rng.choices(ALPHABET, k=rng.choice((0, 5, 900)))) for i in range(60)} | {60: None}
