@@ -24,6 +24,9 @@ PLACES = 1 << PLACE_BITS
 #: How many of its most characteristic words a document's anchor is chosen from.
 CHARACTERISTIC = 8
 
+#: A word in less than this part of the documents of a shard brings too few together; it counts only where there is no other.
+LEAST_PART = 1 / 16
+
 
 class Spread(NamedTuple):
     """Documents and bytes of a corpus, and the documents that contain each word, by its place."""
@@ -73,7 +76,7 @@ def anchors(texts: ta.Texts, spread: Spread, shard_docs: float) -> np.ndarray:
     usable = docs_with > 1
     text, place, count, docs_with = (x[usable] for x in (text, place, count, docs_with))
     weight = np.log(spread.n_docs / docs_with) * count / (count + 1.0)
-    order = np.lexsort((-weight, text))
+    order = np.lexsort((-weight, docs_with < LEAST_PART * shard_docs, text))
     order = order[first_of_each(text[order], CHARACTERISTIC)]
     rank = np.where(docs_with <= shard_docs, -docs_with, docs_with)
     order = order[np.lexsort((place[order], rank[order], text[order]))]
