@@ -26,7 +26,7 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 def staged(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written to a fresh shared folder and read back: computed once, and safe if executors are lost."""
     path = fresh_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
