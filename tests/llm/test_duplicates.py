@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from seglab.llm.components import connected_components
-from seglab.llm.exact_dedup import exact_groups
+from seglab.llm.exact_dedup import exact_groups, rows_with_digests
 from seglab.llm.minhash_dedup import near_duplicates
 from seglab.llm.tables import keep_one_of_each
 
@@ -34,6 +34,32 @@ def test_small_batches_give_the_same_groups(make_docs, spark):
     assert one == many and {r[1] for r in one} == {53, 54, 55, 56, 57, 58, 59}
 
 
+@pytest.mark.parametrize("digest", [None, lambda text: F.substring(text, 1, 1)])
+def test_exact_groups_equal_brute_force_over_several_deliveries(make_docs, scratch, digest):
+    rng = random.Random(9)
+    rows = [(i, "".join(rng.choices("aAbÉé ", k=rng.randrange(4))) or None) for i in rng.sample(range(400), 240)]
+    seen = {}
+    for at in range(0, 240, 80):
+        part = rows[at : at + 80]
+        for i, text in part:
+            seen.setdefault((text or "").replace("A", "a"), []).append(i)
+        found = exact_groups(make_docs(part), **({"digest": digest} if digest else {}), state_folder=f"{scratch}/seen").collect()
+        groups = {i: seen[(text or "").replace("A", "a")] for i, text in part}
+        assert {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in found} == {i: (max(g), len(g), i == max(g)) for i, g in groups.items()}
+
+
+def test_a_row_delivered_again_is_a_copy(make_docs, scratch):
+    kept = [[r.kept for r in exact_groups(make_docs([(1, "same")]), state_folder=scratch + "/seen").collect()] for _ in range(2)]
+    assert kept == [[True], [False]]
+
+
+def test_bitmaps_pass_all_repeated_digests_and_few_others(spark):
+    rows = spark.range(20_000).select(F.sha2(F.col("id").cast("string"), 256).alias("digest"), "id")
+    passed = {r.id for r in rows_with_digests(rows, rows.where("id < 5000").select("digest")).collect()}
+    assert set(range(5_000)) <= passed and len(passed) < 7_000
+    assert rows_with_digests(rows, rows.limit(0).select("digest")).count() == 0
+
+
 def test_odd_rows_of_exact_dedup(odd_docs):
     found = exact_groups(odd_docs).collect()
     assert len(found) == odd_docs.count()
