@@ -92,7 +92,7 @@ def _lists(parts: list[np.ndarray], kind: pa.DataType) -> pa.Array:
 
 
 def count_tokens(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
-    """One row per row of ``docs``: ``doc_id, n_tokens`` and the tree, ``starts`` (of leaves, in bytes) and ``sums``.
+    """One row per row of ``docs``: ``doc_id, text_hash, n_tokens`` and the tree, ``starts`` (of leaves, in bytes) and ``sums``.
 
     Null and empty texts have no tokens and one empty leaf. Repeated rows get equal results; an empty table gives an empty
     result; other columns of ``docs`` are ignored.
@@ -107,12 +107,14 @@ def count_tokens(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFr
                 starts.append(at)
                 sums.append(tree_sums(counts))
             yield pa.record_batch({
-                "doc_id": batch.column("doc_id"), "n_tokens": pa.array([s[1] for s in sums], pa.int64()),
+                "doc_id": batch.column("doc_id"), "text_hash": batch.column("text_hash"), "n_tokens": pa.array([s[1] for s in sums], pa.int64()),
                 "starts": _lists(starts, pa.int32()), "sums": _lists(sums, pa.int64()),
             })
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(count, f"doc_id {id_type}, n_tokens bigint, starts array<int>, sums array<bigint>")
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
+        count, f"doc_id {id_type}, text_hash bigint, n_tokens bigint, starts array<int>, sums array<bigint>"
+    )
 
 
 def apply_edits(docs: DataFrame, trees: DataFrame, edits: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
@@ -121,8 +123,8 @@ def apply_edits(docs: DataFrame, trees: DataFrame, edits: DataFrame, tokenizer_f
     ``edits`` has ``doc_id, start, end, new``: the characters from ``start`` to ``end`` (end exclusive, code points of the
     text as it is in ``docs``) become ``new``. Positions beyond the text mean its end; where edits overlap, the later one
     keeps its place and the earlier one ends before it; a null ``new`` deletes. Returns ``doc_id, n_edits, tokens_before,
-    n_tokens, n_bytes, encoded_bytes``, the last being how much text was encoded anew. ``doc_id`` must be unique in ``docs``
-    and ``trees``; rows without one are left out.
+    n_tokens, n_bytes, encoded_bytes``, the last being how much text was encoded anew. Where rows of ``docs`` share an id, the
+    edits of that id apply to each of them, and each is counted by the tree of its own text; rows without an id are left out.
     """
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer_json(tokenizer_folder))
 
@@ -156,7 +158,9 @@ def apply_edits(docs: DataFrame, trees: DataFrame, edits: DataFrame, tokenizer_f
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     grouped = edits.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end", "new")).alias("edits"))
+    key = ["doc_id", "text_hash"]
+    edited = trees.select(*key, "starts", "sums").dropDuplicates(key).join(grouped, "doc_id")
     return (
-        docs.select("doc_id", "text").join(trees.select("doc_id", "starts", "sums"), "doc_id").join(grouped, "doc_id")
+        docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).join(edited, key)
         .mapInArrow(apply, f"doc_id {id_type}, n_edits bigint, tokens_before bigint, n_tokens bigint, n_bytes bigint, encoded_bytes bigint")
     )

@@ -126,3 +126,12 @@ def test_odd_rows_of_counts(odd_docs, tokenizer):
     found = count_tokens(odd_docs).collect()
     assert sorted(r.n_tokens for r in found) == sorted(len(tokenizer.encode(r.text or "", add_special_tokens=False).ids) for r in odd_docs.collect())
     assert count_tokens(odd_docs.limit(0)).count() == 0
+
+
+def test_texts_that_share_an_id_are_edited_each_by_its_own_tree(make_docs, spark, tokenizer):
+    texts = ["one text of some words", "another, much longer text " * 60, "one text of some words", None]
+    docs = make_docs([(7, text) for text in texts] + [(None, "no id")])
+    edits = spark.createDataFrame([(7, 0, 3, "Two new"), (None, 0, 1, "x")], "doc_id bigint, start int, end int, new string")
+    size = lambda text: len(tokenizer.encode(text, add_special_tokens=False).ids)
+    found = apply_edits(docs, count_tokens(docs), edits).collect()
+    assert sorted((r.tokens_before, r.n_tokens) for r in found) == sorted((size(t or ""), size("Two new" + (t or "")[3:])) for t in texts)
