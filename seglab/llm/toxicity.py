@@ -27,8 +27,10 @@ INSULTS = (
 INSULT_WEIGHT = 6.0
 #: Stem lengths in bytes; 0 stands for the whole word.
 STEMS = (0, 4, 5, 6, 7, 8)
-#: Each kind of stem is dealt to so many lexicon voters.
-LEXICONS = 3
+#: How much more often (as a logarithm) a stem must occur in toxic documents than in others to enter a lexicon.
+LEAST_LIFT = 2.5
+#: Number of lexicon voters. Stems of similar lift share one, so that chance finds don't spoil the verdict of the telling ones.
+LEXICONS = 6
 PATTERNS = ("shouting", "exclamations", "many_hits")
 
 LETTER = (ta.BYTES >= 128) | ((ta.BYTES | 32 >= 97) & (ta.BYTES | 32 <= 122))
@@ -136,6 +138,17 @@ def fit_linear(row: np.ndarray, column: np.ndarray, prior: np.ndarray, target: n
     return weight
 
 
+def lexicon_votes(row: np.ndarray, column: np.ndarray, toxic: np.ndarray, n_stems: int) -> np.ndarray:
+    """Votes of the lexicon voters on each row, from pairs of row and stem and the annotators' labels."""
+    on_toxic, on_other = np.bincount(column, toxic[row], n_stems), np.bincount(column, ~toxic[row], n_stems)
+    lift = np.log((on_toxic + 0.5) / (toxic.sum() + 1)) - np.log((on_other + 0.5) / ((~toxic).sum() + 1))
+    width = max(lift.max() - LEAST_LIFT, 1e-9) / LEXICONS
+    lexicon = np.clip((lift.max() - lift) / width, 0, LEXICONS - 1).astype(int)
+    votes = np.zeros((len(toxic), LEXICONS), np.int64)
+    votes[row, lexicon[column]] = 1
+    return votes
+
+
 def _patterns(texts: ta.Texts, text_of: np.ndarray) -> np.ndarray:
     """Votes of the pattern voters, one column each."""
     count = lambda mark: np.diff(np.concatenate(([0], np.cumsum(mark[texts.data])))[texts.bounds])
@@ -165,7 +178,7 @@ def fit_toxicity(
     )
     lift = F.log((F.col("toxic") + 0.5) / (n_toxic + 1)) - F.log((F.col("other") + 0.5) / (n_other + 1))
     best = (
-        counts.where("toxic >= 5 AND stem <> 0").withColumn("lift", lift).where("lift > 2.5")
+        counts.where("toxic >= 5 AND stem <> 0").withColumn("lift", lift).where(F.col("lift") > LEAST_LIFT)
         .orderBy(F.desc(F.col("lift") * F.col("toxic")), "stem").limit(most_stems)
     )
     insults = _insult_stems()
@@ -191,11 +204,8 @@ def fit_toxicity(
         return stems, prior
     row = np.repeat(np.arange(len(rows)), [len(r["stems"]) for r in rows])
     column = np.array([s for r in rows for s in r["stems"]], np.int64)
-    n_lexicons = LEXICONS * len(STEMS)
-    lexicons = np.zeros((len(rows), n_lexicons), np.int64)
-    lexicons[row, (stems[column] % np.uint64(n_lexicons)).astype(np.int64)] = 1
-    annotated = np.array([[int(r["toxic"] > 0)] for r in rows])
-    ballots = np.hstack([annotated, lexicons, np.array([r["patterns"] for r in rows])])
+    annotated = np.array([r["toxic"] > 0 for r in rows])
+    ballots = np.hstack([annotated[:, None], lexicon_votes(row, column, annotated, len(stems)), np.array([r["patterns"] for r in rows])])
     return stems, fit_linear(row, column, prior, label_model(ballots, n_trusted=1))
 
 

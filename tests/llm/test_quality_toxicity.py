@@ -3,7 +3,7 @@ import random
 import numpy as np
 
 from seglab.llm.quality_rules import score_quality, text_measures
-from seglab.llm.toxicity import INSULTS, label_model, score_toxicity, without_toxic
+from seglab.llm.toxicity import INSULTS, label_model, lexicon_votes, score_toxicity, without_toxic
 
 WORDS = [a + b for a in ("the", "of", "in", "lo", "mar", "ten", "sil") for b in ("", "na", "der", "ket", "po", "vil")]
 
@@ -73,6 +73,20 @@ def test_toxicity_on_held_out_rows(make_docs, spark):
     assert sum(r.predicted == (r.doc_id % 6 == 0) for r in held) / len(held) > 0.97
 
 
+def test_voters_correct_wrong_labels_and_spare_documents_with_chance_finds():
+    rng = np.random.default_rng(8)
+    toxic = rng.random(4_000) < 0.1
+    telling = (rng.random((4_000, 60)) < np.where(toxic, 0.15, 0.001)[:, None])
+    by_chance = (rng.random((4_000, 300)) < np.where(toxic, 0.02, 0.0015)[:, None])
+    row, column = np.nonzero(np.hstack([telling, by_chance]))
+    flipped = rng.random(4_000) < 0.1
+    for wrong in (flipped, np.zeros(4_000, bool)):
+        labels = toxic ^ wrong
+        posterior = label_model(np.hstack([labels[:, None], lexicon_votes(row, column, labels, 360)]).astype(int), n_trusted=1) > 0.5
+        assert (posterior == toxic).mean() > 0.98
+    assert (posterior & ~toxic).sum() < 10
+
+
 def test_odd_rows_and_missing_labels(odd_docs, spark):
     labels = spark.createDataFrame([(1, 1), (4, None), (None, 1)], "doc_id bigint, toxic int")
     found = score_toxicity(odd_docs, labels).collect()
