@@ -15,6 +15,7 @@ from seglab.plans import active_children as ac
 from seglab.plans import histories as hs
 from seglab.plans import journeys as jn
 from seglab.plans import parent_features as pf
+from seglab.plans import searches as se
 from seglab.plans import segmentation as sg
 from seglab.plans.reading import qualifying_events
 from seglab.plans.segment_jobs import child_assignments, child_model, parent_assignments, parent_model
@@ -55,6 +56,14 @@ def product_view_chances_job(spark: SparkSession, root: str, as_of: date = DEFAU
     return jn.product_view_chances(jn.menu_changes(_parent_visits(Tables(spark, root), as_of), gap))
 
 
+def search_terms_by_segment_job(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """What the parents of each segment search for, different spellings of a term counted together."""
+    t = Tables(spark, root)
+    _, model = parent_model(t)
+    searches = se.parent_searches(t("menu_log"), t("menus"), t("memberships"), as_of)
+    return se.search_terms_by_segment(searches, parent_assignments(t, as_of, model))
+
+
 def segment_silhouette_job(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """How well separated the segments of today's parents and children are."""
     t = Tables(spark, root)

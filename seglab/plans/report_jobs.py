@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from seglab import DEFAULT_AS_OF, codes
 from seglab.functions.dates import parse_compact_date
+from seglab.operators.distribution_gap import distribution_gaps
 from seglab.plans import parent_features as pf
 from seglab.plans import reading as rd
 from seglab.plans import reports as rp
 from seglab.plans import segmentation as sg
 from seglab.plans import tracing as tr
-from seglab.plans.feature_jobs import parent_features_of
+from seglab.plans.feature_jobs import parent_features_of, reading_profile_of
 from seglab.plans.segment_jobs import child_assignments, child_model, layout, parent_assignments, parent_model
 from seglab.session import reliable_checkpoint
 from seglab.sources.sinks import read_dated, write_dated
@@ -68,6 +69,20 @@ def centroid_drift_job(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_
     return rp.centroid_drift(cents, parent_assignments(t, as_of, model), sg.PARENTS.assign_features)
 
 
+def labelled_feature_drift_job(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """How far each feature of today's customers has moved from the labelled profiles."""
+    t = Tables(spark, root)
+    children = reading_profile_of(t, as_of).where("child_id IS NOT NULL")
+    parts = []
+    for population, current in ((sg.PARENTS, parent_features_of(t, as_of)), (sg.CHILDREN, children)):
+        labelled = sg.file_rows(t("labelled_profiles"), population).where("cluster IS NOT NULL")
+        parts.append(distribution_gaps(labelled, current, population.map_features).select(
+            F.lit(population.name).alias("population"), "feature", F.col("n_left").alias("labelled"), F.col("n_right").alias("current"),
+            F.col("mean_left").alias("labelled_mean"), F.col("mean_right").alias("current_mean"), "gap",
+        ))
+    return parts[0].unionByName(parts[1])
+
+
 def _events_and_segments(t: Tables, as_of: date) -> tuple[DataFrame, DataFrame]:
     """Qualifying events, read and de-duplicated once, and the child segments that follow from them."""
     _, model = child_model(t)

@@ -46,6 +46,7 @@ JOBS = {
     "child_segment_profile": rj.child_segment_profile_job,
     "household_segment_pairs": rj.household_segment_pairs_job,
     "centroid_drift": rj.centroid_drift_job,
+    "labelled_feature_drift": rj.labelled_feature_drift_job,
     "reading_subject_mix_by_segment": rj.reading_subject_mix_by_segment_job,
     "top_books_by_child_segment": rj.top_books_by_child_segment_job,
     "late_arrival_summary": rj.late_arrival_summary_job,
