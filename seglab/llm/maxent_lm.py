@@ -1,18 +1,20 @@
 """Scoring texts with a hashed maximum-entropy language model.
 
-The probability of a word is that of its class, given the three words before it, times that of the word within its class.
-A word's class follows from its last two bytes, so every word has one, known or not. Class probabilities come from a
-softmax over hashed features: the previous class, pairs of classes, and classes one and two words further back. Words
-within a class are drawn by their counts, with a share for unknown words.
-
-Gradients need only the counts of class contexts, of which there is a bounded number. They are computed in parallel over
-the contexts and summed after each round. Scores are then sums of table look-ups; counts of the most frequent words go to
-every task, those of all others are joined.
+A word's probability has three factors: that of its class and that of its group within the class, both given the two words
+before it, and that of the word within the group. A class follows from a word's last two bytes and a group from the whole
+word, so every word has both, known or not. Classes and groups come from two softmaxes over hashed features: the previous
+word, the last two words, and the word before the previous one alone. The few words of a group are drawn by their counts,
+with a share for unknown words.
+
+Gradients need only the counts of hashed contexts, of which there is a bounded number. Those of the class softmax are
+computed in parallel over the contexts and summed after each round; each class has a group softmax of its own, and these
+are trained side by side. Scores are then sums of table look-ups; counts of the most frequent words go to every task,
+those of all others are joined.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,121 +25,158 @@ from pyspark.sql import functions as F
 from seglab.llm import text_arrays as ta
 from seglab.llm.tables import held_out, staged
 
-CLASSES = 64
-#: The class of a text's end, and what stands for the words before its first.
-END, START = CLASSES - 2, CLASSES - 1
-#: The class three words back is known only by so many groups of classes.
-FAR = 8
-CONTEXTS = CLASSES * CLASSES * FAR
-BUCKETS = 4096
+CLASSES = GROUPS = 64
+#: The class of a text's end.
+END = CLASSES - 1
+#: The previous word is known by so many hash values; the last one stands for a text's start.
+WORDS = 2048
+#: The word before it is known by so many in the class softmax, and by so many in the group softmax.
+FAR, FAR_IN_CLASS = 16, 4
+CONTEXTS, IN_CLASS = WORDS * FAR, WORDS * FAR_IN_CLASS
+BUCKETS = 16384
 SMOOTH = 0.1
+#: How strongly weights are drawn to zero: a feature must be seen several times with an outcome to count fully.
+PRIOR = 3.0
 
 
-def word_classes(sums: np.ndarray, spans: ta.Spans) -> np.ndarray:
+def word_cells(sums: np.ndarray, spans: ta.Spans, keys: np.ndarray) -> np.ndarray:
+    """Class and group of every word, as one number."""
     ending = ta.span_keys(sums, np.maximum(spans.end - 2, spans.start), spans.end)
-    return (ta.mix(ending) % np.uint64(END)).astype(np.int64)
+    return ((ta.mix(ending) % np.uint64(END)) * np.uint64(GROUPS) + (keys >> np.uint64(58))).astype(np.int64)
 
 
-def contexts(classes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Context and class of every token, each text's end included, and where each text's tokens begin."""
+def contexts(keys: np.ndarray, cells: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Context and cell of every token, each text's end included, and where each text's tokens begin."""
     ends = first[1:]
-    token = np.insert(classes, ends, END)
+    token = np.insert(cells, ends, END * GROUPS)
+    word = np.insert(np.minimum(keys % np.uint64(WORDS), np.uint64(WORDS - 2)).astype(np.int64), ends, WORDS - 1)
     begin = first + np.arange(len(first))
-    place = np.arange(len(token)) - np.repeat(begin[:-1], np.diff(begin))
-    back = []
-    for k in (1, 2, 3):
-        before = np.full(len(token), START)
-        before[k:] = token[:-k] if len(token) > k else token[:0]
-        back.append(np.where(place < k, START, before))
-    return (back[0] * CLASSES + back[1]) * FAR + back[2] % FAR, token, begin
+    # The end of the text before stands for the start of the next one.
+    one = np.concatenate(([WORDS - 1], word))[: len(word)]
+    two = np.where(one == WORDS - 1, WORDS - 1, np.concatenate(([WORDS - 1] * 2, word))[: len(word)])
+    return one * FAR + two % FAR, token, begin
 
 
-def features(context: np.ndarray) -> list[np.ndarray]:
-    """Hashed features of contexts: n-grams of classes and skips."""
-    one, two, far = context // FAR // CLASSES, context // FAR % CLASSES, context % FAR
-    bucket = lambda name, value: (ta.mix((value * 8 + name).astype(np.uint64)) % np.uint64(BUCKETS)).astype(np.int64)
-    return [bucket(0, one), bucket(1, two), bucket(2, far), bucket(3, one * CLASSES + two), bucket(4, one * FAR + far)]
+def features(context: np.ndarray, far: int) -> list[np.ndarray]:
+    """Hashed features of contexts: the previous word, the one before it, and both."""
+    bucket = lambda name, value: (ta.mix((value * 4 + name).astype(np.uint64)) % np.uint64(BUCKETS)).astype(np.int64)
+    return [bucket(0, context // far), bucket(1, context % far), bucket(2, context)]
 
 
-def log_softmax(weights: np.ndarray, context: np.ndarray) -> np.ndarray:
-    total = weights[-1] + sum(weights[f] for f in features(context))
+def log_softmax(weights: np.ndarray, context: np.ndarray, far: int) -> np.ndarray:
+    total = weights[-1] + sum(weights[f] for f in features(context, far))
     total = total - total.max(axis=1, keepdims=True)
     return total - np.log(np.exp(total).sum(axis=1, keepdims=True))
 
 
+def feature_sums(weights: np.ndarray | None, key: np.ndarray, n: np.ndarray, far: int) -> np.ndarray:
+    """How often each feature meets each outcome: as counted, or as ``weights`` expect. A key is a context and an outcome."""
+    seen, at = np.unique(key // CLASSES, return_inverse=True)
+    counts = np.bincount(at * CLASSES + key % CLASSES, n, len(seen) * CLASSES).reshape(-1, CLASSES)
+    if weights is not None:
+        counts = np.exp(log_softmax(weights, seen, far)) * counts.sum(axis=1, keepdims=True)
+    total = np.zeros((BUCKETS + 1) * CLASSES)
+    for f in features(seen, far):
+        total += np.bincount((f[:, None] * CLASSES + np.arange(CLASSES)).reshape(-1), counts.reshape(-1), len(total))
+    total = total.reshape(-1, CLASSES)
+    total[-1] = counts.sum(axis=0)
+    return total
+
+
+def fit(sums: Callable[[np.ndarray | None], np.ndarray], rounds: int = 8) -> np.ndarray:
+    """Weights (bucket, outcome), the bias last, whose expected ``sums`` come close to the counted ones.
+
+    The distance between the two is the gradient. It is scaled per weight and carried on with momentum.
+    """
+    true = sums(None)
+    weights = np.zeros_like(true)
+    weights[-1] = np.log(true[-1] + SMOOTH)
+    pace = np.zeros_like(true)
+    for _ in range(rounds):
+        now = sums(weights)
+        pace = 0.6 * pace + 0.35 * (true - now - PRIOR * weights) / (np.maximum(true, now) + PRIOR + 2)
+        pace[-1] = 0.0
+        weights = weights + pace
+    return weights
+
+
 def _merged(parts: list[tuple[np.ndarray, ...]]) -> list[tuple[np.ndarray, ...]]:
-    """Counts per key summed up; the other columns follow the key."""
+    """Counts per key summed up; the other column follows the key."""
     columns = [np.concatenate(c) for c in zip(*parts)]
     key, first, at = np.unique(columns[0], return_index=True, return_inverse=True)
     return [(key, columns[1][first], np.bincount(at, columns[2], len(key)).astype(np.int64))]
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of words (kind 0) and of class contexts with the class that follows (kind 1) in training texts."""
-    kinds: list[list[tuple[np.ndarray, ...]]] = [[], []]
+    """Counts in training texts of words (kind 0, with their cell) and of contexts with the class (1) or group (2) that follows.
+
+    Counts of groups carry the class whose softmax they train.
+    """
+    kinds: list[list[tuple[np.ndarray, ...]]] = [[], [], []]
     for batch in ta.slices(batches):
         texts = ta.read_texts(batch.column("text"))
-        spans = ta.words(texts)
-        sums = ta.key_sums(texts)
-        classes = word_classes(sums, spans)
-        key, first, n = np.unique(ta.span_keys(sums, spans.start, spans.end), return_index=True, return_counts=True)
-        context, token, _ = contexts(classes, spans.first)
-        code, times = np.unique(context * CLASSES + token, return_counts=True)
-        for kept, part in zip(kinds, ((key, classes[first], n), (code.astype(np.uint64), code % CLASSES, times))):
+        spans, sums = ta.words(texts), ta.key_sums(texts)
+        keys = ta.span_keys(sums, spans.start, spans.end)
+        cells = word_cells(sums, spans, keys)
+        context, token, _ = contexts(keys, cells, spans.first)
+        key, first, n = np.unique(keys, return_index=True, return_counts=True)
+        follows, follows_n = np.unique(context * CLASSES + token // GROUPS, return_counts=True)
+        inside = (token // GROUPS * IN_CLASS + context * FAR_IN_CLASS // FAR) * GROUPS + token % GROUPS
+        inside, inside_n = np.unique(inside[token < END * GROUPS], return_counts=True)
+        for kept, part in zip(kinds, (
+            (key.view(np.int64), cells[first], n), (follows, follows * 0, follows_n), (inside, inside // GROUPS // IN_CLASS, inside_n),
+        )):
             kept.append(part)
             if sum(len(p[0]) for p in kept) > 3_000_000:
                 kept[:] = _merged(kept)
     for kind, kept in enumerate(kinds):
         if kept:
-            key, group, n = _merged(kept)[0]
+            key, cell, n = _merged(kept)[0]
             for at in range(0, len(key), 100_000):
                 part = slice(at, at + 100_000)
-                yield pa.record_batch({
-                    "kind": np.full(len(key[part]), kind), "key": key[part].view(np.int64), "class": group[part], "n": n[part],
-                })
-
+                yield pa.record_batch({"kind": np.full(len(key[part]), kind), "key": key[part], "cell": cell[part], "n": n[part]})
 
-def train(followed: DataFrame, rounds: int = 15) -> np.ndarray:
-    """Weights (bucket, class), the bias last, from counts of contexts and following classes (columns ``key, n``).
 
-    Each round every partition computes the counts that the current weights expect; their sum's distance from the true
-    counts is the gradient. It is scaled per weight and carried on with momentum.
-    """
-    rows = followed.repartition(8, F.expr(f"key DIV {CLASSES}")).select("key", "n")
-    rows = staged(rows, "class-contexts")
+def train_classes(followed: DataFrame) -> np.ndarray:
+    """Weights of the class softmax from counts of contexts and following classes (columns ``key, n``)."""
+    rows = staged(followed.repartition(8, F.expr(f"key DIV {CLASSES}")).select("key", "n"), "class-contexts")
     context = rows.sparkSession.sparkContext
 
-    def expected(weights: np.ndarray | None):
+    def sums(weights: np.ndarray | None) -> np.ndarray:
         sent = context.broadcast(weights)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros((BUCKETS + 1, CLASSES))
             parts = [(b.column("key").to_numpy(), b.column("n").to_numpy()) for b in batches]
             if parts:
                 key, n = (np.concatenate(c) for c in zip(*parts))
-                seen, at = np.unique(key // CLASSES, return_inverse=True)
-                counts = np.bincount(at * CLASSES + key % CLASSES, n, len(seen) * CLASSES).reshape(-1, CLASSES)
-                if sent.value is not None:
-                    counts = np.exp(log_softmax(sent.value, seen)) * counts.sum(axis=1, keepdims=True)
-                for f in features(seen):
-                    np.add.at(total, f, counts)
-                total[-1] = counts.sum(axis=0)
-            yield pa.record_batch({"sums": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
-
-        sums = [np.frombuffer(r["sums"], np.float32).astype(float) for r in rows.mapInArrow(run, "sums binary").collect()]
+                yield pa.record_batch({"sums": pa.array([feature_sums(sent.value, key, n, FAR).astype(np.float32).tobytes()], pa.binary())})
+
+        total = np.zeros((BUCKETS + 1, CLASSES))
+        for row in rows.mapInArrow(run, "sums binary").collect():
+            total += np.frombuffer(row["sums"], np.float32).reshape(total.shape)
         sent.destroy()
-        return sum(sums, np.zeros((BUCKETS + 1) * CLASSES)).reshape(-1, CLASSES)
+        return total
 
-    true = expected(None)
-    weights = np.zeros_like(true)
-    weights[-1] = np.log(true[-1] + 1)
-    pace = np.zeros_like(true)
-    for _ in range(rounds):
-        now = expected(weights)
-        pace = 0.6 * pace + 0.35 * (true - now) / (np.maximum(true, now) + 5)
-        pace[-1] = 0.0
-        weights = weights + pace
-    return weights
+    return fit(sums)
+
+
+def _train_groups(counts: pa.Table) -> pa.Table:
+    """The table of log10 probabilities of one class's groups, trained on all its counts: at most one for each cell of the table."""
+    key, n = counts.column("key").to_numpy() % (IN_CLASS * GROUPS), counts.column("n").to_numpy()
+    weights = fit(lambda weights: feature_sums(weights, key, n, FAR_IN_CLASS))
+    table = log_softmax(weights, np.arange(IN_CLASS), FAR_IN_CLASS) / np.log(10)
+    return pa.table({"class": counts.column("cell")[:1], "table": pa.array([table.astype(np.float16).tobytes()], pa.binary())})
+
+
+def train_groups(followed: DataFrame) -> np.ndarray:
+    """Log10 probabilities (class, context, group) from counts of contexts and following groups (columns ``key, cell, n``)."""
+    tables = np.full((CLASSES, IN_CLASS, GROUPS), -np.log10(GROUPS), np.float16)
+    tables[END] = 0.0  # the end is alone in its class
+    # Few bytes but much work: a stated number of partitions isn't coalesced.
+    by_class = followed.select("key", "cell", "n").repartition(CLASSES, "cell").groupBy("cell")
+    for row in by_class.applyInArrow(_train_groups, "class bigint, table binary").collect():
+        tables[row["class"]] = np.frombuffer(row["table"], np.float16).reshape(IN_CLASS, GROUPS)
+    return tables
 
 
 def score_texts(docs: DataFrame, frequent: int = 1 << 20) -> DataFrame:
@@ -152,35 +191,37 @@ def score_texts(docs: DataFrame, frequent: int = 1 << 20) -> DataFrame:
     spark = docs.sparkSession
     out = held_out(F.col("doc_id"), 10)
     counts = staged(
-        docs.where(~out).select("text").mapInArrow(_count, "kind bigint, key bigint, class bigint, n bigint")
-        .groupBy("kind", "key", "class").agg(F.sum("n").alias("n")), "word-counts",
+        docs.where(~out).select("text").mapInArrow(_count, "kind bigint, key bigint, cell bigint, n bigint")
+        .groupBy("kind", "key", "cell").agg(F.sum("n").alias("n")), "word-counts",
     )
     word_counts = counts.where("kind = 0")
-    n_class, v_class = np.zeros(CLASSES), np.zeros(CLASSES)
-    for r in word_counts.groupBy("class").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v")).collect():
-        n_class[r["class"]], v_class[r["class"]] = r["n"], r["v"]
+    n_cell, v_cell = np.zeros((2, CLASSES * GROUPS))
+    for r in word_counts.groupBy("cell").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v")).collect():
+        n_cell[r["cell"]], v_cell[r["cell"]] = r["n"], r["v"]
     ends = docs.where(~out).count()
-    n_all, v_all = int(n_class.sum()) + ends, int(v_class.sum()) + (ends > 0)
-    table = log_softmax(train(counts.where("kind = 1")), np.arange(CONTEXTS)) / np.log(10)
-    inside = np.log10(n_class + SMOOTH * (v_class + 1))
-    inside[END] = 0.0  # the end is alone in its class
-    least = max(1, -(-int(n_class.sum()) // frequent))  # no more than ``frequent`` words can reach this count
+    n_all, v_all = int(n_cell.sum()) + ends, int(v_cell.sum()) + (ends > 0)
+    of_class = log_softmax(train_classes(counts.where("kind = 1")), np.arange(CONTEXTS), FAR) / np.log(10)
+    of_group = train_groups(counts.where("kind = 2"))
+    in_group = np.log10(n_cell + SMOOTH * (v_cell + 1))
+    in_group[END * GROUPS] = 0.0  # the end is alone in its group
+    least = max(1, -(-int(n_cell.sum()) // frequent))  # no more than ``frequent`` words can reach this count
     known = word_counts.where(F.col("n") >= least).select("key", "n").toArrow().sort_by("key")
     known_key, known_n = known.column("key").to_numpy(), known.column("n").to_numpy()
     every_word = least == 1
-    sent = spark.sparkContext.broadcast(((table - inside).astype(np.float32), known_key, known_n))
+    sent = spark.sparkContext.broadcast((of_class.astype(np.float32), of_group, in_group, known_key, known_n))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, known_key, known_n = sent.value
+        of_class, of_group, in_group, known_key, known_n = sent.value
         row = TaskContext.get().partitionId() << 40
         for batch in ta.slices(batches):
             texts = ta.read_texts(batch.column("text"))
-            spans = ta.words(texts)
-            sums = ta.key_sums(texts)
-            context, token, begin = contexts(word_classes(sums, spans), spans.first)
+            spans, sums = ta.words(texts), ta.key_sums(texts)
+            keys = ta.span_keys(sums, spans.start, spans.end)
+            context, token, begin = contexts(keys, word_cells(sums, spans, keys), spans.first)
             by_text = lambda values, first: np.diff(np.concatenate(([0.0], np.cumsum(values, dtype=float)))[first])
-            classes = by_text(table[context, token], begin)
-            key, at = np.unique(ta.span_keys(sums, spans.start, spans.end).view(np.int64), return_inverse=True)
+            group = of_group[token // GROUPS, context * FAR_IN_CLASS // FAR, token % GROUPS]
+            cells = by_text(of_class[context, token // GROUPS] + group - in_group[token], begin)
+            key, at = np.unique(keys.view(np.int64), return_inverse=True)
             place = np.minimum(np.searchsorted(known_key, key), max(len(known_key) - 1, 0))
             found = known_key[place] == key if len(known_key) else np.zeros(len(key), bool)
             n = np.where(found, known_n[place], 0) if len(known_key) else np.zeros(len(key))
@@ -189,14 +230,14 @@ def score_texts(docs: DataFrame, frequent: int = 1 << 20) -> DataFrame:
             yield pa.record_batch({
                 "row": row + np.arange(len(texts)), "doc_id": batch.column("doc_id"), "held_out": batch.column("held_out"),
                 "n_tokens": np.diff(begin), "n_known": by_text(n[at] > 0, spans.first).astype(np.int64),
-                "classes": classes, "words": by_text(np.log10(n + SMOOTH)[at], spans.first),
+                "cells": cells, "words": by_text(np.log10(n + SMOOTH)[at], spans.first),
                 "rare": pa.ListArray.from_arrays(rare_first, pa.array(key[at[rare]])),
             })
             row += len(texts)
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     found = staged(docs.select("doc_id", "text", out.alias("held_out")).mapInArrow(
-        score, f"row bigint, doc_id {id_type}, held_out boolean, n_tokens bigint, n_known bigint, classes double, words double, rare array<bigint>"
+        score, f"row bigint, doc_id {id_type}, held_out boolean, n_tokens bigint, n_known bigint, cells double, words double, rare array<bigint>"
     ), "text-scores")
     if every_word:
         total = found.withColumns({"more_known": F.lit(0), "more": F.lit(0.0)})
@@ -212,5 +253,5 @@ def score_texts(docs: DataFrame, frequent: int = 1 << 20) -> DataFrame:
         "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.col("more_known") + int(ends > 0)).cast("long").alias("n_known"),
         F.lit(n_all).cast("long").alias("train_tokens"),
         (words + float(np.log10(ends + SMOOTH)) - F.col("n_tokens") * float(np.log10(n_all + SMOOTH * (v_all + 1)))).alias("base_score"),
-        (words + F.col("classes")).alias("score"),
+        (words + F.col("cells")).alias("score"),
     )

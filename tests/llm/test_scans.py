@@ -5,8 +5,10 @@ import zlib
 from collections import Counter
 from importlib.resources import files
 
+import numpy as np
 import pytest
 
+from seglab.llm import maxent_lm
 from seglab.llm.char_tagger import CharTagger
 from seglab.llm.licence_scan import TEMPLATES, scan_licences
 from seglab.llm.maxent_lm import score_texts
@@ -66,6 +68,26 @@ def test_language_model_scores(make_docs, frequent):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+def test_language_model_learns_which_word_follows_which(make_docs):
+    # Both endings are alike, so the words share a class; only their neighbours tell them apart.
+    rng = random.Random(5)
+    pairs = [("new", "cork"), ("old", "fork"), ("red", "pork"), ("big", "work")]
+    rows = [(i, " ".join(" ".join(rng.choice(pairs)) for _ in range(20))) for i in range(200)]
+    held = [i for i in range(1000, 1200) if zlib.crc32(str(i).encode()) % 10 == 0][:4]
+    rows += [(held[0], "new cork"), (held[1], "old cork"), (held[2], "red work"), (held[3], "big work")]
+    score = {r.doc_id: r.score for r in score_texts(make_docs(rows)).where("doc_id >= 1000").collect()}
+    assert score[held[0]] > score[held[1]] + 0.7 and score[held[3]] > score[held[2]] + 0.7
+
+
+def test_softmax_of_the_language_model_sums_to_one_and_follows_its_counts():
+    # Outcome 3 follows context 8 nine times in ten, outcome 5 follows context 16 always.
+    key, n = [k * maxent_lm.CLASSES + c for k, c in ((8, 3), (8, 4), (16, 5))], [900, 100, 1000]
+    weights = maxent_lm.fit(lambda w: maxent_lm.feature_sums(w, np.array(key), np.array(n), 4), 60)
+    chances = np.exp(maxent_lm.log_softmax(weights, np.array([8, 16, 24]), 4))
+    assert chances.sum(axis=1) == pytest.approx(1)
+    assert chances[0, 3] == pytest.approx(0.9, abs=0.02) and chances[1, 5] > 0.97
+
+
 def test_odd_rows_of_the_language_model(odd_docs):
     assert score_texts(odd_docs).where("score <= 0 AND base_score <= 0").count() == odd_docs.count()
     assert score_texts(odd_docs.limit(0)).count() == 0
