@@ -30,10 +30,10 @@ CLASSES = GROUPS = 64
 END = CLASSES - 1
 #: The previous word is known by so many hash values; the last one stands for a text's start.
 WORDS = 2048
-#: The word before it is known by so many in the class softmax, and by so many in the group softmax.
-FAR, FAR_IN_CLASS = 16, 4
-CONTEXTS, IN_CLASS = WORDS * FAR, WORDS * FAR_IN_CLASS
-BUCKETS = 16384
+#: The word before it is known by so many.
+FAR = 4
+CONTEXTS = WORDS * FAR
+BUCKETS = 8192
 SMOOTH = 0.1
 #: How strongly weights are drawn to zero: a feature must be seen several times with an outcome to count fully.
 PRIOR = 3.0
@@ -57,26 +57,26 @@ def contexts(keys: np.ndarray, cells: np.ndarray, first: np.ndarray) -> tuple[np
     return one * FAR + two % FAR, token, begin
 
 
-def features(context: np.ndarray, far: int) -> list[np.ndarray]:
+def features(context: np.ndarray) -> list[np.ndarray]:
     """Hashed features of contexts: the previous word, the one before it, and both."""
     bucket = lambda name, value: (ta.mix((value * 4 + name).astype(np.uint64)) % np.uint64(BUCKETS)).astype(np.int64)
-    return [bucket(0, context // far), bucket(1, context % far), bucket(2, context)]
+    return [bucket(0, context // FAR), bucket(1, context % FAR), bucket(2, context)]
 
 
-def log_softmax(weights: np.ndarray, context: np.ndarray, far: int) -> np.ndarray:
-    total = weights[-1] + sum(weights[f] for f in features(context, far))
+def log_softmax(weights: np.ndarray, context: np.ndarray) -> np.ndarray:
+    total = weights[-1] + sum(weights[f] for f in features(context))
     total = total - total.max(axis=1, keepdims=True)
     return total - np.log(np.exp(total).sum(axis=1, keepdims=True))
 
 
-def feature_sums(weights: np.ndarray | None, key: np.ndarray, n: np.ndarray, far: int) -> np.ndarray:
+def feature_sums(weights: np.ndarray | None, key: np.ndarray, n: np.ndarray) -> np.ndarray:
     """How often each feature meets each outcome: as counted, or as ``weights`` expect. A key is a context and an outcome."""
     seen, at = np.unique(key // CLASSES, return_inverse=True)
     counts = np.bincount(at * CLASSES + key % CLASSES, n, len(seen) * CLASSES).reshape(-1, CLASSES)
     if weights is not None:
-        counts = np.exp(log_softmax(weights, seen, far)) * counts.sum(axis=1, keepdims=True)
+        counts = np.exp(log_softmax(weights, seen)) * counts.sum(axis=1, keepdims=True)
     total = np.zeros((BUCKETS + 1) * CLASSES)
-    for f in features(seen, far):
+    for f in features(seen):
         total += np.bincount((f[:, None] * CLASSES + np.arange(CLASSES)).reshape(-1), counts.reshape(-1), len(total))
     total = total.reshape(-1, CLASSES)
     total[-1] = counts.sum(axis=0)
@@ -108,11 +108,8 @@ def _merged(parts: list[tuple[np.ndarray, ...]]) -> list[tuple[np.ndarray, ...]]
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts in training texts of words (kind 0, with their cell) and of contexts with the class (1) or group (2) that follows.
-
-    Counts of groups carry the class whose softmax they train.
-    """
-    kinds: list[list[tuple[np.ndarray, ...]]] = [[], [], []]
+    """Counts in training texts of words, with their cell, and of contexts with the cell that follows, with -1 in place of a cell."""
+    kinds: list[list[tuple[np.ndarray, ...]]] = [[], []]
     for batch in ta.slices(batches):
         texts = ta.read_texts(batch.column("text"))
         spans, sums = ta.words(texts), ta.key_sums(texts)
@@ -120,26 +117,24 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = word_cells(sums, spans, keys)
         context, token, _ = contexts(keys, cells, spans.first)
         key, first, n = np.unique(keys, return_index=True, return_counts=True)
-        follows, follows_n = np.unique(context * CLASSES + token // GROUPS, return_counts=True)
-        inside = (token // GROUPS * IN_CLASS + context * FAR_IN_CLASS // FAR) * GROUPS + token % GROUPS
-        inside, inside_n = np.unique(inside[token < END * GROUPS], return_counts=True)
-        for kept, part in zip(kinds, (
-            (key.view(np.int64), cells[first], n), (follows, follows * 0, follows_n), (inside, inside // GROUPS // IN_CLASS, inside_n),
-        )):
+        follows, times = np.unique((token // GROUPS * CONTEXTS + context) * GROUPS + token % GROUPS, return_counts=True)
+        for kept, part in zip(kinds, ((key.view(np.int64), cells[first], n), (follows, np.full(len(follows), -1), times))):
             kept.append(part)
             if sum(len(p[0]) for p in kept) > 3_000_000:
                 kept[:] = _merged(kept)
-    for kind, kept in enumerate(kinds):
+    for kept in kinds:
         if kept:
             key, cell, n = _merged(kept)[0]
             for at in range(0, len(key), 100_000):
                 part = slice(at, at + 100_000)
-                yield pa.record_batch({"kind": np.full(len(key[part]), kind), "key": key[part], "cell": cell[part], "n": n[part]})
+                yield pa.record_batch({"key": key[part], "cell": cell[part], "n": n[part]})
 
 
 def train_classes(followed: DataFrame) -> np.ndarray:
-    """Weights of the class softmax from counts of contexts and following classes (columns ``key, n``)."""
-    rows = staged(followed.repartition(8, F.expr(f"key DIV {CLASSES}")).select("key", "n"), "class-contexts")
+    """Weights of the class softmax from counts of contexts and following cells (columns ``key, n``)."""
+    of_class = F.expr(f"key DIV {GROUPS} % {CONTEXTS} * {CLASSES} + key DIV {GROUPS * CONTEXTS}")
+    rows = followed.groupBy(of_class.alias("key")).agg(F.sum("n").alias("n"))
+    rows = staged(rows.repartition(8, F.expr(f"key DIV {CLASSES}")), "class-contexts")
     context = rows.sparkSession.sparkContext
 
     def sums(weights: np.ndarray | None) -> np.ndarray:
@@ -149,7 +144,7 @@ def train_classes(followed: DataFrame) -> np.ndarray:
             parts = [(b.column("key").to_numpy(), b.column("n").to_numpy()) for b in batches]
             if parts:
                 key, n = (np.concatenate(c) for c in zip(*parts))
-                yield pa.record_batch({"sums": pa.array([feature_sums(sent.value, key, n, FAR).astype(np.float32).tobytes()], pa.binary())})
+                yield pa.record_batch({"sums": pa.array([feature_sums(sent.value, key, n).astype(np.float32).tobytes()], pa.binary())})
 
         total = np.zeros((BUCKETS + 1, CLASSES))
         for row in rows.mapInArrow(run, "sums binary").collect():
@@ -162,20 +157,21 @@ def train_classes(followed: DataFrame) -> np.ndarray:
 
 def _train_groups(counts: pa.Table) -> pa.Table:
     """The table of log10 probabilities of one class's groups, trained on all its counts: at most one for each cell of the table."""
-    key, n = counts.column("key").to_numpy() % (IN_CLASS * GROUPS), counts.column("n").to_numpy()
-    weights = fit(lambda weights: feature_sums(weights, key, n, FAR_IN_CLASS))
-    table = log_softmax(weights, np.arange(IN_CLASS), FAR_IN_CLASS) / np.log(10)
-    return pa.table({"class": counts.column("cell")[:1], "table": pa.array([table.astype(np.float16).tobytes()], pa.binary())})
+    key, n = counts.column("key").to_numpy() % (CONTEXTS * GROUPS), counts.column("n").to_numpy()
+    weights = fit(lambda weights: feature_sums(weights, key, n))
+    table = log_softmax(weights, np.arange(CONTEXTS)) / np.log(10)
+    return pa.table({"class": counts.column("class")[:1], "table": pa.array([table.astype(np.float16).tobytes()], pa.binary())})
 
 
 def train_groups(followed: DataFrame) -> np.ndarray:
-    """Log10 probabilities (class, context, group) from counts of contexts and following groups (columns ``key, cell, n``)."""
-    tables = np.full((CLASSES, IN_CLASS, GROUPS), -np.log10(GROUPS), np.float16)
+    """Log10 probabilities (class, context, group) from counts of contexts and following cells (columns ``key, n``)."""
+    tables = np.full((CLASSES, CONTEXTS, GROUPS), -np.log10(GROUPS), np.float16)
     tables[END] = 0.0  # the end is alone in its class
+    rows = followed.select("key", "n", F.expr(f"key DIV {GROUPS * CONTEXTS}").alias("class")).where(F.col("class") < END)
     # Few bytes but much work: a stated number of partitions isn't coalesced.
-    by_class = followed.select("key", "cell", "n").repartition(CLASSES, "cell").groupBy("cell")
-    for row in by_class.applyInArrow(_train_groups, "class bigint, table binary").collect():
-        tables[row["class"]] = np.frombuffer(row["table"], np.float16).reshape(IN_CLASS, GROUPS)
+    trained = rows.repartition(CLASSES, "class").groupBy("class").applyInArrow(_train_groups, "class bigint, table binary")
+    for row in staged(trained, "group-chances").toLocalIterator():
+        tables[row["class"]] = np.frombuffer(row["table"], np.float16).reshape(CONTEXTS, GROUPS)
     return tables
 
 
@@ -191,17 +187,18 @@ def score_texts(docs: DataFrame, frequent: int = 1 << 20) -> DataFrame:
     spark = docs.sparkSession
     out = held_out(F.col("doc_id"), 10)
     counts = staged(
-        docs.where(~out).select("text").mapInArrow(_count, "kind bigint, key bigint, cell bigint, n bigint")
-        .groupBy("kind", "key", "cell").agg(F.sum("n").alias("n")), "word-counts",
+        docs.where(~out).select("text").mapInArrow(_count, "key bigint, cell bigint, n bigint")
+        .groupBy("key", "cell").agg(F.sum("n").alias("n")), "word-counts",
     )
-    word_counts = counts.where("kind = 0")
+    word_counts = counts.where("cell >= 0")
     n_cell, v_cell = np.zeros((2, CLASSES * GROUPS))
     for r in word_counts.groupBy("cell").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v")).collect():
         n_cell[r["cell"]], v_cell[r["cell"]] = r["n"], r["v"]
     ends = docs.where(~out).count()
     n_all, v_all = int(n_cell.sum()) + ends, int(v_cell.sum()) + (ends > 0)
-    of_class = log_softmax(train_classes(counts.where("kind = 1")), np.arange(CONTEXTS), FAR) / np.log(10)
-    of_group = train_groups(counts.where("kind = 2"))
+    followed = counts.where("cell < 0")
+    of_class = log_softmax(train_classes(followed), np.arange(CONTEXTS)) / np.log(10)
+    of_group = train_groups(followed)
     in_group = np.log10(n_cell + SMOOTH * (v_cell + 1))
     in_group[END * GROUPS] = 0.0  # the end is alone in its group
     least = max(1, -(-int(n_cell.sum()) // frequent))  # no more than ``frequent`` words can reach this count
@@ -219,7 +216,7 @@ def score_texts(docs: DataFrame, frequent: int = 1 << 20) -> DataFrame:
             keys = ta.span_keys(sums, spans.start, spans.end)
             context, token, begin = contexts(keys, word_cells(sums, spans, keys), spans.first)
             by_text = lambda values, first: np.diff(np.concatenate(([0.0], np.cumsum(values, dtype=float)))[first])
-            group = of_group[token // GROUPS, context * FAR_IN_CLASS // FAR, token % GROUPS]
+            group = of_group[token // GROUPS, context, token % GROUPS]
             cells = by_text(of_class[context, token // GROUPS] + group - in_group[token], begin)
             key, at = np.unique(keys.view(np.int64), return_inverse=True)
             place = np.minimum(np.searchsorted(known_key, key), max(len(known_key) - 1, 0))

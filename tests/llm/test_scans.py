@@ -82,8 +82,8 @@ def test_language_model_learns_which_word_follows_which(make_docs):
 def test_softmax_of_the_language_model_sums_to_one_and_follows_its_counts():
     # Outcome 3 follows context 8 nine times in ten, outcome 5 follows context 16 always.
     key, n = [k * maxent_lm.CLASSES + c for k, c in ((8, 3), (8, 4), (16, 5))], [900, 100, 1000]
-    weights = maxent_lm.fit(lambda w: maxent_lm.feature_sums(w, np.array(key), np.array(n), 4), 60)
-    chances = np.exp(maxent_lm.log_softmax(weights, np.array([8, 16, 24]), 4))
+    weights = maxent_lm.fit(lambda w: maxent_lm.feature_sums(w, np.array(key), np.array(n)), 60)
+    chances = np.exp(maxent_lm.log_softmax(weights, np.array([8, 16, 24])))
     assert chances.sum(axis=1) == pytest.approx(1)
     assert chances[0, 3] == pytest.approx(0.9, abs=0.02) and chances[1, 5] > 0.97
 
