@@ -17,6 +17,7 @@ from seglab.plans import journeys as jn
 from seglab.plans import parent_features as pf
 from seglab.plans import searches as se
 from seglab.plans import segmentation as sg
+from seglab.plans import suggestions as su
 from seglab.plans.reading import qualifying_events
 from seglab.plans.segment_jobs import child_assignments, child_model, parent_assignments, parent_model
 from seglab.session import reliable_checkpoint, work_dir
@@ -85,6 +86,19 @@ def active_children_any_period_job(spark: SparkSession, root: str, store: str |
     return ac.active_children(spark, store)
 
 
+def child_book_suggestions_job(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF, n: int = 10) -> DataFrame:
+    """For every child, the ``n`` books that most children of its segment read and it never opened."""
+    t = Tables(spark, root)
+    _, model = child_model(t)
+    children = child_assignments(t, as_of, model).where("child_id is not null and cluster is not null")
+    children = reliable_checkpoint(children.select("child_id", "cluster_label"))
+    members = t("members").where("child_id is not null").select("member_code", "child_id")
+    # Shared accounts open the same books again and again: one row per account and book meets the members.
+    by_child = lambda events: events.select("member_code", "book_code").distinct().join(members, "member_code").select("child_id", "book_code")
+    books = reliable_checkpoint(su.segment_books(children, by_child(qualifying_events(t("reading_events"), as_of)), t("contents")))
+    return su.book_suggestions(children, by_child(t("reading_events")), books, n)
+
+
 def books_read_together_job(spark: SparkSession, root: str, min_share: float = 0.1, min_common: int = 3) -> DataFrame:
     """All pairs of books that largely the same children read."""
     t = Tables(spark, root)

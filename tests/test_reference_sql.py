@@ -62,6 +62,7 @@ JOBS = {
     "next_purchase_curve": bj.next_purchase_curve_job,
     "purchase_window_history": bj.purchase_window_history_job,
     "books_read_together": bj.books_read_together_job,
+    "child_book_suggestions": bj.child_book_suggestions_job,
     "segment_silhouette": bj.segment_silhouette_job,
 }
 
