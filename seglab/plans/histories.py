@@ -17,17 +17,14 @@ def _valid_runs(rows: DataFrame, key: str, n_runs: int) -> DataFrame:
     return rows.withColumn("until", F.coalesce(later, F.lit(n_runs)))
 
 
-def _run_numbers() -> Column:
-    return F.explode(F.sequence(F.col("since"), F.col("until") - 1))
-
-
 def customer_states(customer_records: DataFrame, snapshots: DataFrame, run_dates: Sequence[date]) -> DataFrame:
     """Each customer's age, codes and points as known at 00:00 of each run date.
 
     The newest version known by then counts (those without a time are known always and rank last; ties go to the greatest age
     at the run date, then the greatest codes), and the newest balance of an earlier month. Each version and balance is given
     the run dates at which it is the newest. For that, a customer's rows are first reduced to one for each run date, so the
-    work grows with the rows and the results, not with their product.
+    work grows with the rows and the results, not with their product. Versions meet balances while each still stands for all
+    its run dates; they are spread over these last, so the many rows of the result are neither shuffled nor sorted.
     """
     runs = sorted(run_dates)
     n = len(runs)
@@ -40,12 +37,6 @@ def customer_states(customer_records: DataFrame, snapshots: DataFrame, run_dates
         F.when(known.isNull(), 0).otherwise(F.size(F.filter(dates, lambda r: r.cast("timestamp_ntz") < known))).alias("since"),
     ).where(F.col("since") < n).distinct()
     newest = _valid_runs(versions.groupBy("customer_id", "since").agg(F.max("updated_at").alias("newest")), "customer_id", n)
-    tied = versions.join(newest, ["customer_id", "since"]).where(F.col("updated_at").eqNullSafe(F.col("newest")))
-    at_runs = tied.withColumn("run", _run_numbers()).withColumn("run_date", F.element_at(dates, F.col("run") + 1))
-    age = elapsed_years("birth", F.col("run_date")).cast("bigint")
-    states = at_runs.groupBy("run", "run_date", "customer_id").agg(
-        F.max(F.struct(age.alias("age"), "gender_code", "status_code")).alias("best"), F.max("updated_at").alias("updated_at")
-    )
 
     month = F.col("snapshot_month")
     balances = snapshots.select(
@@ -54,10 +45,22 @@ def customer_states(customer_records: DataFrame, snapshots: DataFrame, run_dates
     ).where(F.col("since") < n)
     so_far = Window.partitionBy("customer_id").orderBy("since").rowsBetween(Window.unboundedPreceding, 0)
     balances = balances.groupBy("customer_id", "since").agg(F.max("balance").alias("balance")).withColumn("balance", F.max("balance").over(so_far))
-    points = _valid_runs(balances, "customer_id", n).select("customer_id", _run_numbers().alias("run"), F.col("balance.points").alias("remain_point"))
-    return states.join(points, ["run", "customer_id"], "left").select(
-        "run_date", "customer_id", F.col("best.age").alias("age"), F.col("best.gender_code").alias("gender_code"),
-        F.col("best.status_code").alias("status_code"), "updated_at", "remain_point",
+    points = _valid_runs(balances, "customer_id", n).groupBy("customer_id").agg(
+        F.collect_list(F.struct("since", "until", F.col("balance.points").alias("points"))).alias("points")
+    )
+    meanwhile = F.filter("points", lambda p: (p["since"] < F.col("until")) & (p["until"] > F.col("since")))
+    newest = newest.join(points, "customer_id", "left").withColumn("points", meanwhile)
+    tied = versions.join(newest, ["customer_id", "since"]).where(F.col("updated_at").eqNullSafe(F.col("newest")))
+    states = tied.groupBy("customer_id", "since").agg(
+        F.collect_list(F.struct("birth", "gender_code", "status_code")).alias("tied"),
+        *[F.first(c).alias(c) for c in ("until", "updated_at", "points")],
+    )
+    at_runs = states.withColumn("run", F.explode(F.sequence(F.col("since"), F.col("until") - 1))).withColumn("run_date", F.element_at(dates, F.col("run") + 1))
+    age = lambda birth: elapsed_years(birth, F.col("run_date")).cast("bigint")
+    best = F.array_max(F.transform("tied", lambda v: F.struct(age(v["birth"]).alias("age"), v["gender_code"].alias("gender_code"), v["status_code"].alias("status_code"))))
+    balance = F.filter("points", lambda p: (p["since"] <= F.col("run")) & (p["until"] > F.col("run")))
+    return at_runs.withColumn("best", best).select(
+        "run_date", "customer_id", "best.age", "best.gender_code", "best.status_code", "updated_at", F.get(balance, F.lit(0))["points"].alias("remain_point")
     )
 
 

@@ -95,6 +95,22 @@ def test_similar_sets_equal_all_pairs(spark, min_share, min_common):
     assert len(found) == len(set(found)) and set(found) == expected and expected
 
 
+def test_states_are_spread_over_run_dates_last(spark):
+    at = lambda month, hour=0: datetime(2024, month, 1, hour)
+    records = [
+        ("a", "20000229", "F", "1", None), ("a", "20000101", "F", "2", at(2)), ("a", "20000102", "M", "1", at(2)), ("a", "20000102", "M", "1", at(2)),
+        ("a", None, None, "3", at(3, 1)), ("b", "19900101", "M", "1", at(4, 1)),
+    ]
+    records = spark.createDataFrame(records, "customer_id string, birth_ymd string, gender_code string, status_code string, updated_at timestamp_ntz")
+    balances = spark.createDataFrame([("a", "202401", 5), ("a", "202401", 7), ("a", "202403", None), ("c", "202401", 1)], "parent_id string, snapshot_month string, points bigint")
+    states = hs.customer_states(records, balances, [date(2024, m, 1) for m in (1, 2, 3, 4)])
+    assert sorted((r.run_date.month, *tuple(r)[1:]) for r in states.collect()) == [
+        (1, "a", 23, "F", "1", None, None), (2, "a", 24, "M", "1", at(2), 7), (3, "a", 24, "M", "1", at(2), 7), (4, "a", None, None, "3", at(3, 1), None),
+    ]
+    after = states._jdf.queryExecution().executedPlan().toString().split("Generate")[0]
+    assert "Exchange" not in after and "Sort" not in after
+
+
 def test_daily_summaries_estimate_any_period(spark, sf001, scratch):
     t = Tables(spark, sf001)
     events, members = t("reading_events"), t("members")
