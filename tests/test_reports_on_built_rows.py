@@ -64,6 +64,23 @@ def test_rfm_backfill_equals_per_date_runs(spark):
     assert (date(2024, 8, 12), "c") not in got  # a purchase after the run date never counts
 
 
+def test_backfills_shuffle_days_before_repeating_them(spark):
+    from seglab.plans import reading as rd
+
+    purchases = spark.createDataFrame([(1, "a", "20240812", Decimal("10"), 1)], "order_no bigint, parent_id string, purchase_ymd string, amount decimal(18,2), series_count bigint")
+    events = spark.createDataFrame(
+        [(1, "M1", "B1", "2024-08-01", "RMS_EB_RA", "PDF", 7, "young", "F", "P")],
+        "event_id bigint, member_code string, book_code string, event_day string, action string, media_format string, "
+        "age int, age_range string, gender string, privilege_code string",
+    )
+    contents = spark.createDataFrame([("B1", "3", "EBOOK", "언어")], "book_code string, book_idx string, content_type string, subject string")
+    members = spark.createDataFrame([("M1", "C1")], "member_code string, child_id string")
+    run_dates = pf.monthly_run_dates(date(2024, 8, 12))
+    for df in (pf.purchase_rfm_backfill(purchases, run_dates), rd.reading_profile_backfill(events, contents, members, run_dates)):
+        after, generated, _ = df._jdf.queryExecution().executedPlan().toString().partition("Generate")
+        assert generated and "Exchange" not in after
+
+
 def test_reading_profile_backfill_equals_per_date_profiles(spark):
     from seglab.plans import reading as rd
 
