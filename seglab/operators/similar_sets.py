@@ -7,6 +7,26 @@ from pyspark.sql import functions as F
 
 from seglab.session import reliable_checkpoint
 
+PAIRS_PER_TASK = 1_000_000
+
+
+def _meetings(rows: DataFrame) -> DataFrame:
+    """``set_a, set_b, size_a, size_b`` for every two sets and each member they share, in both orders.
+
+    Few rows can bring together very many pairs, so the rows are dealt by the pairs they give: each task gets about
+    ``PAIRS_PER_TASK`` of them, and the sets of a member that gives more are dealt over several tasks.
+    """
+    in_sets = F.col("rank.in_sets")
+    # Summed over the rows, in_sets gives every pair of sets twice for each member they share.
+    n_tasks = (rows.agg(F.sum(in_sets)).first()[0] or 0) // (2 * PAIRS_PER_TASK) + 1
+    n_tasks = max(n_tasks, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    parts = F.ceil(in_sets * in_sets / (2 * PAIRS_PER_TASK)).cast("int")
+    part = {"a": F.pmod(F.hash("set_id"), parts), "b": F.explode(F.sequence(F.lit(0), parts - 1))}
+    side = lambda name: rows.select(
+        "rank.member", part[name].alias("part"), F.col("set_id").alias(f"set_{name}"), F.col("size").alias(f"size_{name}")
+    ).repartition(n_tasks, "member", "part")
+    return side("a").join(side("b"), ["member", "part"])
+
 
 def similar_sets(members: DataFrame, min_share: float, min_common: int) -> DataFrame:
     """``set_a, set_b, size_a, size_b, common`` of all pairs of sets that share enough members.
@@ -27,11 +47,10 @@ def similar_sets(members: DataFrame, min_share: float, min_common: int) -> DataF
         kept = reliable_checkpoint(kept.join(top, "set_id").where("rank < top").drop("top"))
         busiest = top if busiest is None else busiest.union(top)
 
-    side = lambda name: kept.select("rank.member", F.col("set_id").alias(f"set_{name}"), F.col("size").alias(f"size_{name}"))
     size_a, size_b = F.col("size_a"), F.col("size_b")
     # The union is at least the larger set, and what is shared at most the smaller.
     comparable = (F.least(size_a, size_b) / F.greatest(size_a, size_b) >= min_share) & (F.col("set_a") < F.col("set_b"))
-    pairs = side("a").join(side("b"), "member").where(comparable).groupBy("set_a", "set_b", "size_a", "size_b").agg(F.count(F.lit(1)).alias("common"))
+    pairs = _meetings(kept).where(comparable).groupBy("set_a", "set_b", "size_a", "size_b").agg(F.count(F.lit(1)).alias("common"))
     enough = lambda common: (common >= min_common) & (common / (size_a + size_b - common) >= min_share)
     if busiest is None:
         return pairs.where(enough(F.col("common")))

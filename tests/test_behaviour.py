@@ -9,6 +9,7 @@ import pytest
 from dateutil.relativedelta import relativedelta
 from pyspark.sql import functions as F
 
+from seglab.operators import similar_sets as similar_sets_module
 from seglab.operators.silhouette import segment_silhouettes
 from seglab.operators.similar_sets import similar_sets
 from seglab.plans import active_children as ac
@@ -95,6 +96,14 @@ def test_similar_sets_equal_all_pairs(spark, min_share, min_common):
     assert len(found) == len(set(found)) and set(found) == expected and expected
 
 
+def test_sets_of_a_common_member_are_dealt_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(similar_sets_module, "PAIRS_PER_TASK", 500)
+    rows = [(f"s{i:03}", 5, (200, "everywhere")) for i in range(200)] + [(f"s{i:03}", 5, (2, f"m{i // 2}")) for i in range(200)]
+    met = similar_sets_module._meetings(spark.createDataFrame(rows, "set_id string, size int, rank struct<in_sets: bigint, member: string>"))
+    by_task = met.groupBy(F.spark_partition_id().alias("task")).count().agg(F.sum("count"), F.max("count")).first()
+    assert by_task[0] == 200 * 200 + 100 * 4 and by_task[1] < 200 * 200 / 4
+
+
 def test_states_are_spread_over_run_dates_last(spark):
     at = lambda month, hour=0: datetime(2024, month, 1, hour)
     records = [
