@@ -96,7 +96,10 @@ def child_book_suggestions_job(spark: SparkSession, root: str, as_of: date = DEF
     # Shared accounts open the same books again and again: one row per account and book meets the members.
     by_child = lambda events: events.select("member_code", "book_code").distinct().join(members, "member_code").select("child_id", "book_code")
     books = reliable_checkpoint(su.segment_books(children, by_child(qualifying_events(t("reading_events"), as_of)), t("contents")))
-    return su.book_suggestions(children, by_child(t("reading_events")), books, n)
+    # The few members learn their segment first; then the many books opened needn't be gathered by child for it.
+    segments = members.join(children, "child_id")
+    opened = t("reading_events").select("member_code", "book_code").distinct().join(segments, "member_code").drop("member_code")
+    return su.book_suggestions(children, opened, books, n)
 
 
 def books_read_together_job(spark: SparkSession, root: str, min_share: float = 0.1, min_common: int = 3) -> DataFrame:

@@ -19,11 +19,14 @@ def book_suggestions(children: DataFrame, opened: DataFrame, books: DataFrame, n
     """Up to ``n`` books per child, ranked: the first of its segment's ``books`` that it hasn't ``opened``.
 
     A child that opened k of these books finds its suggestions among the first k + n places, so no child meets the whole
-    catalogue. ``children`` has distinct rows ``child_id, cluster_label``; ``opened`` has ``child_id, book_code``.
+    catalogue. ``children`` has distinct rows ``child_id, cluster_label``; ``opened`` has ``child_id, book_code``, with
+    ``cluster_label`` if that is already known. Its repeats are dropped as places, which are smaller than the codes.
     """
+    if "cluster_label" not in opened.columns:
+        opened = opened.join(children, "child_id")
     places = (
-        opened.distinct().join(children, "child_id").join(books.select("cluster_label", "book_code", "place"), ["cluster_label", "book_code"])
-        .groupBy("child_id").agg(F.collect_list("place").alias("taken"))
+        opened.join(books.select("cluster_label", "book_code", "place"), ["cluster_label", "book_code"])
+        .groupBy("child_id").agg(F.collect_set("place").alias("taken"))
     )
     taken = F.coalesce("taken", F.array().cast("array<int>"))
     free = F.slice(F.array_except(F.sequence(F.lit(1), F.size(taken) + n), taken), 1, n)

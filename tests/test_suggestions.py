@@ -24,3 +24,11 @@ def test_a_child_that_opened_most_books_still_gets_the_rest(spark):
     contents = spark.createDataFrame([(c, None) for c in books], "book_code string, book_title string")
     found = book_suggestions(children, opened, segment_books(children, reads, contents), 10).where("child_id = 'a'").collect()
     assert sorted((r["rank"], r["book_code"]) for r in found) == list(enumerate(books[295:], 1))
+
+
+def test_opened_books_may_carry_the_segment(spark):
+    children = spark.createDataFrame([("a", 1), ("b", 2)], "child_id string, cluster_label int")
+    books = spark.createDataFrame([(1, "x", "X", 2, 1), (1, "y", "Y", 1, 2), (2, "x", "X", 1, 1)], "cluster_label int, book_code string, book_title string, readers bigint, place int")
+    opened = spark.createDataFrame([("a", 1, "x"), ("a", 1, "x"), ("b", 2, "y")], "child_id string, cluster_label int, book_code string")
+    found = book_suggestions(children, opened, books, 5).collect()
+    assert sorted(tuple(r) for r in found) == [("a", 1, 1, "y", "Y", 1), ("b", 1, 2, "x", "X", 1)]
