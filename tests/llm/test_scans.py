@@ -1,11 +1,13 @@
 import math
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 from importlib.resources import files
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from seglab.llm import maxent_lm
@@ -88,6 +90,21 @@ def test_softmax_of_the_language_model_sums_to_one_and_follows_its_counts():
     assert chances[0, 3] == pytest.approx(0.9, abs=0.02) and chances[1, 5] > 0.97
 
 
+def test_counting_many_different_words_takes_bounded_memory():
+    # Made-up words, nearly all of them different, each in two of the texts.
+    rng = random.Random(3)
+    texts = [pa.record_batch({"text": [rng.randbytes(600_000).hex(" ", 6)]}) for _ in range(20)] * 2
+    n_words = n_tokens = 0
+    tracemalloc.start()
+    for counts in maxent_lm._count(iter(texts)):
+        n, of_word = counts.column("n").to_numpy(), counts.column("cell").to_numpy() >= 0
+        n_words, n_tokens = n_words + n[of_word].sum(), n_tokens + n[~of_word].sum()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (n_words, n_tokens) == (4_000_000, 4_000_040)
+    assert peak < 250_000_000, peak
+
+
 def test_odd_rows_of_the_language_model(odd_docs):
     assert score_texts(odd_docs).where("score <= 0 AND base_score <= 0").count() == odd_docs.count()
     assert score_texts(odd_docs.limit(0)).count() == 0
