@@ -7,7 +7,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from seglab.llm.packing import fill_windows, pack
+from seglab.llm.packing import Bm25Index, fill_windows, pack
 from seglab.llm.sentencepiece_codec import codec, decode_documents, encode_documents, model_bytes
 from seglab.llm.token_counts import apply_edits, count_tokens
 from seglab.llm.unit_tokens import encoder, tokenizer_json
@@ -33,6 +33,15 @@ def test_units_give_the_tokenizer_s_ids(tokenizer):
         assert found.ids[found.bounds[i] : found.bounds[i + 1]].tolist() == expected, repr(text)
 
 
+def test_words_of_every_latin_letter_give_the_tokenizer_s_ids(tokenizer):
+    rng = random.Random(4)
+    letters = [chr(c) for c in (*range(65, 91), *range(97, 123), *range(0xC0, 0x100))]
+    texts = letters + ["".join(rng.choices(letters, k=rng.randrange(2, 12))) for _ in range(3_000)]
+    found = encoder(tokenizer_json()).encode(pa.array(texts))
+    for i, text in enumerate(texts):
+        assert found.ids[found.bounds[i] : found.bounds[i + 1]].tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_shared_prefixes_give_the_model_s_pieces():
     texts = random_texts(3_000, seed=2)
     library = sentencepiece.SentencePieceProcessor(model_proto=model_bytes())
@@ -102,6 +111,17 @@ def test_many_short_documents_are_each_placed_once():
     assert pieces[-1][3] == 14 and all(p[0] % 50 == 0 for p in pieces[:400])
 
 
+def test_rankings_get_cheaper_as_documents_are_used_and_stay_the_same():
+    rng = np.random.default_rng(7)
+    terms = [np.unique(rng.integers(0, 300, 20)).astype(np.uint64) for _ in range(400)]
+    counts = [rng.integers(1, 4, len(t)) for t in terms]
+    whole, shrunk = Bm25Index(terms, counts), Bm25Index(terms, counts)
+    expected, entries = list(whole.ranking(5, np.ones(400, bool))), len(shrunk.doc)
+    unused = rng.random(400) < 0.5
+    assert len(expected) > 64 and list(shrunk.ranking(5, unused)) == [d for d in expected if unused[d]]
+    assert len(shrunk.doc) < 0.6 * entries
+
+
 def test_counts_follow_edits(make_docs, spark, tokenizer):
     rng = random.Random(9)
     texts = {i: "".join(rng.choices(ALPHABET, k=rng.choice((0, 5, 900)))) for i in range(60)} | {60: None}
