@@ -90,6 +90,20 @@ def test_softmax_of_the_language_model_sums_to_one_and_follows_its_counts():
     assert chances[0, 3] == pytest.approx(0.9, abs=0.02) and chances[1, 5] > 0.97
 
 
+def test_training_classes_over_many_partitions_takes_bounded_memory(spark, monkeypatch):
+    counts = spark.range(20_000).selectExpr(f"id * 7919 % {maxent_lm.CLASSES * maxent_lm.CONTEXTS} * {maxent_lm.GROUPS} AS key", "id % 9 + 1 AS n")
+    monkeypatch.setattr(maxent_lm, "staged", lambda df, purpose: df.repartition(40).cache())
+    tracemalloc.start()
+    weights = maxent_lm.train_classes(counts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # The same counts in one place.
+    key, n = (np.array(c) for c in zip(*counts.collect()))
+    key = key // maxent_lm.GROUPS % maxent_lm.CONTEXTS * maxent_lm.CLASSES + key // (maxent_lm.GROUPS * maxent_lm.CONTEXTS)
+    assert weights == pytest.approx(maxent_lm.fit(lambda w: maxent_lm.feature_sums(w, key, n)), abs=1e-4)
+    assert peak < 60_000_000, peak
+
+
 def test_counting_many_different_words_takes_bounded_memory():
     # Made-up words, nearly all of them different, each in two of the texts.
     rng = random.Random(3)
