@@ -119,6 +119,15 @@ def test_counting_many_different_words_takes_bounded_memory():
     assert peak < 250_000_000, peak
 
 
+def test_counts_of_tokens_are_dealt_out_before_they_are_added_up(make_docs):
+    counts = maxent_lm.token_counts(make_docs([(1, "a b a"), (2, "A b"), (3, None)]))
+    n = {of_word: sorted(r.n for r in counts.where(f"(cell >= 0) = {of_word}").collect()) for of_word in (True, False)}
+    assert n[True] == [2, 3] and sum(n[False]) == 8  # three ends besides the words
+    # The tasks that read the texts keep no second table of counts.
+    added, read = counts._jdf.queryExecution().executedPlan().toString().split("Exchange", 1)
+    assert "HashAggregate" in added and "HashAggregate" not in read
+
+
 def test_odd_rows_of_the_language_model(odd_docs):
     assert score_texts(odd_docs).where("score <= 0 AND base_score <= 0").count() == odd_docs.count()
     assert score_texts(odd_docs.limit(0)).count() == 0
